@@ -1,0 +1,4 @@
+-- Rule-based blend per purchased pair.
+SELECT CustomerID, ProductID, cf_weighted_score, recency_weighted_score, content_similarity_score,
+       cf_weighted_score + recency_weighted_score + content_similarity_score AS hybrid_score
+FROM hybrid_scores
