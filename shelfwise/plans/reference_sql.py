@@ -14,6 +14,9 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Files holding shared common table expressions rather than a statement.
+SHARED = ("medallion", "features")
+
 
 @cache
 def _text(name: str) -> str:
@@ -21,11 +24,12 @@ def _text(name: str) -> str:
 
 
 def statement_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "medallion")
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED)
 
 
 def reference_sql(name: str) -> str:
     """The complete statement for `name`, with the shared table definitions."""
-    base = "\n".join(line for line in _text("medallion").splitlines() if not line.startswith("--"))
+    base = ",\n".join("\n".join(line for line in _text(shared).splitlines() if not line.startswith("--"))
+                      for shared in SHARED)
     body = "\n".join(line for line in _text(name).splitlines() if not line.startswith("--"))
     return f"WITH {base}\nSELECT * FROM (\n{body}\n) AS result"

@@ -265,5 +265,5 @@ def model_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def rule_score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recall, precision, hit rate at 10 and AUC of the rule score on validation rows."""
     valid = TrainingPlan(spark, source_dir, "snapshots").split("valid")
-    scored = valid.select(*PAIR, "label", rule_score().alias("rule_score"))
+    scored = valid.select(*PAIR, "label", F.round(rule_score(), 9).alias("rule_score"))
     return evaluation.quality_report(scored, "rule_score")

@@ -24,12 +24,12 @@ def _norm(value, digits: int):
         if math.isnan(value):
             return "nan"
         return round(value, digits) + 0.0
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v, digits) for v in value.asDict().values())
+    if isinstance(value, dict):
+        return tuple(_norm(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
-    if isinstance(value, dict):
-        return tuple((k, _norm(v, digits)) for k, v in value.items())
-    if hasattr(value, "asDict"):
-        return tuple((k, _norm(v, digits)) for k, v in value.asDict().items())
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, date):
