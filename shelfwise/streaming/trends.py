@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import trim_spaces
+from shelfwise.sources.tables import table_exists
 from shelfwise.streaming.ingest import landed_sales_stream
 
 KEYS = ["event_date", "interaction_type"]
@@ -56,7 +57,12 @@ def run_interaction_trends(spark: SparkSession, landing_dir: str, state_dir: str
     return current_trends(spark, state_dir)
 
 
+TRENDS_SCHEMA = "event_date date, interaction_type string, events bigint, customers bigint"
+
+
 def current_trends(spark: SparkSession, state_dir: str) -> DataFrame:
+    if not table_exists(spark, f"{state_dir}/events"):
+        return spark.createDataFrame([], TRENDS_SCHEMA)
     events = spark.read.parquet(f"{state_dir}/events")
     customers = spark.read.parquet(f"{state_dir}/customers")
     return (events.join(customers, KEYS, "left")
