@@ -125,6 +125,11 @@ def facet_counts(latest: DataFrame, **selections) -> DataFrame:
     return out
 
 
+def report_totals(report: DataFrame, key: str, measure: str) -> DataFrame:
+    """Re-sum a report's measure by its label column."""
+    return report.groupBy(key).agg(F.sum(measure).cast("bigint").alias(measure))
+
+
 def latest_snapshot_rows(log: DataFrame, n: int = 5) -> DataFrame:
     return log.orderBy(F.col("run_ts").desc(), F.col("CustomerID").asc()).limit(n)
 

@@ -118,3 +118,10 @@ class RawTables:
     @cached_property
     def lookup_requests(self) -> DataFrame:
         return self.read("lookup_requests")
+
+
+def preview_csv(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+    """Quick look at a landing folder with inferred column types, optionally the
+    first `limit` rows only. For exploration; pipelines read with declared schemas."""
+    df = spark.read.option("header", True).option("inferSchema", True).csv(folder)
+    return df.limit(limit) if limit is not None else df

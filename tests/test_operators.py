@@ -327,3 +327,48 @@ def test_lookup_unknown_and_known(spark):
     assert got[11] == {"customer_id": 2, "recommendations": [],
                        "message": "No recommendations available for this user"}
     assert got[12]["customer_id"] is None and got[12]["recommendations"] == []
+
+
+def test_report_totals_resum_by_label(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], "reason string, count bigint")
+    assert sorted(map(tuple, reports.report_totals(df, "reason", "count").collect())) == [("a", 3), ("b", 5)]
+
+
+def test_feature_matrix_takes_columns_by_name(spark):
+    from shelfwise.operators import model
+    cols = ["CustomerID", "ProductID", *model.FEATURE_COLUMNS, "label", "snapshot_id"]
+    row = (1, 2, *range(len(model.FEATURE_COLUMNS)), 1, "s1")
+    df = spark.createDataFrame([row], cols)
+    df = df.select(*reversed(df.columns))
+    vec = model.feature_matrix(df, "s1").first()["features"].toArray().tolist()
+    assert vec == [float(i) for i in range(len(model.FEATURE_COLUMNS))]
+
+
+def test_preview_csv_infers_types(spark, scratch):
+    from shelfwise.sources.landing import preview_csv
+    folder = f"{scratch}/customers"
+    import os
+    os.makedirs(folder)
+    with open(f"{folder}/customers_1.csv", "w") as fh:
+        fh.write('CustomerID,CustomerName,Colors\n1,"Made Up Name","Black,White"\n2,Other,Red\n')
+    df = preview_csv(spark, folder, limit=1)
+    assert df.count() == 1 and dict(df.dtypes)["CustomerID"] == "int"
+    assert preview_csv(spark, folder).collect()[0]["Colors"] == "Black,White"
+
+
+def test_landed_csv_with_swapped_columns_fails(spark, scratch):
+    from shelfwise.sources.landing import read_csv_landing
+    import os
+    folder = f"{scratch}/changes"
+    os.makedirs(folder)
+    with open(f"{folder}/changes_1.csv", "w") as fh:
+        fh.write("price_factor,ProductID,stock_delta,changed_at\n1.05,7,3,2026-01-10 00:00:00\n")
+    with pytest.raises(Exception):
+        read_csv_landing(spark, folder, schemas.CATALOG_CHANGES).collect()
+
+
+def test_parquet_with_other_columns_is_rejected(spark, scratch):
+    from shelfwise.sources.landing import SchemaMismatch, read_parquet_table
+    spark.createDataFrame([(1, 2.0)], "ProductID bigint, price double").write.parquet(f"{scratch}/p")
+    with pytest.raises(SchemaMismatch):
+        read_parquet_table(spark, f"{scratch}/p", schemas.CATALOG_CHANGES, "catalog_changes")
