@@ -74,19 +74,19 @@ def tune_session(spark: SparkSession) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder for lineage cuts and intermediate tables.
+    """The cluster-wide folder for lineage cuts, intermediate tables and models.
 
-    It is the session's checkpoint folder (`spark.checkpoint.dir`), which a cluster
-    points at shared storage. A session without one is refused: intermediate tables
+    It is the folder the session names in `spark.checkpoint.dir`, which a cluster
+    points at shared storage; when only a checkpoint folder was set on the context,
+    that folder is used. A session without either is refused: intermediate tables
     must never land on one machine's local disk.
     """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if not current:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        spark.sparkContext.setCheckpointDir(configured)
-        current = spark.sparkContext.getCheckpointDir()
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return current.rstrip("/")
 
 

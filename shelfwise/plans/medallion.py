@@ -1,9 +1,9 @@
 """The bronze -> silver -> gold chain over one landing folder.
 
 `Medallion` exposes every table as a lazily built DataFrame. With a `TableStore`
-the silver tables and the enriched fact are written once and read back, which cuts
-the lineage and lets every later table scan compact columnar files instead of
-re-running the cleaning windows.
+the silver customer and product dimensions and the enriched event fact are written
+once and read back, which cuts the lineage and lets every later table scan compact
+columnar files instead of re-running the cleaning windows.
 """
 
 from __future__ import annotations
@@ -57,7 +57,9 @@ class Medallion:
 
     @cached_property
     def silver_sales(self) -> DataFrame:
-        return self._keep("silver_sales", cleaning.silver_sales(self.raw.shop_events, self.silver_products))
+        """Clean, deduplicated events. Kept lazy: the enriched fact built on it is the
+        table that later stages reuse, so writing both would double the largest write."""
+        return cleaning.silver_sales(self.raw.shop_events, self.silver_products)
 
     # gold
     @cached_property
@@ -123,7 +125,6 @@ class Medallion:
 
 def refresh_report(store: TableStore, names: list[str]) -> DataFrame:
     """One row per stored table: its name and row count (from Parquet footers)."""
-    spark = store.spark
     parts = [store.read(n).select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows"))
              for n in names]
     out = parts[0]

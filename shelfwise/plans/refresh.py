@@ -40,7 +40,8 @@ def refresh_silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _medallion(spark, source_dir, "silver").silver_sales
+    m = _medallion(spark, source_dir, "silver")
+    return m.store.overwrite("silver_sales", m.silver_sales)
 
 
 def _gold(name: str):
@@ -79,7 +80,8 @@ def refresh_medallion(spark: SparkSession, source_dir: str, settings: Settings =
     bronze.ingest_products(spark, source_dir, store)
     bronze.ingest_sales_batch(spark, source_dir, store)
     m = Medallion(spark, source_dir, store, settings)
-    m.silver_customers, m.silver_products, m.silver_sales
+    m.silver_customers, m.silver_products
+    store.overwrite("silver_sales", m.silver_sales)
     m.persist_gold()
     names = (["bronze_customers", "bronze_products", "bronze_sales", "silver_customers", "silver_products",
               "silver_sales"] + GOLD_TABLES)
