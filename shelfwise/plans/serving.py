@@ -134,15 +134,20 @@ def cold_start(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
 
 
 def run_incremental_inference(spark: SparkSession, source_dir: str, log_location: str | None = None,
-                              settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+                              settings: Settings = DEFAULT_SETTINGS, plan: TrainingPlan | None = None,
+                              serving_features: DataFrame | None = None) -> DataFrame:
     """Refresh new and recent customers, give cold customers the popular list, and
     append the stamped rows to the recommendation log. Returns the appended rows.
 
     `log_location` is the log to read and extend; by default the landed log is copied
-    into a fresh log table of this run.
+    into a fresh log table of this run. A caller that already built the gold tables
+    and serving features passes them as `plan` and `serving_features`.
     """
     fitted, _ = model.load_model(trained_model(spark, source_dir, settings))
-    plan, feats = _serving(spark, source_dir, "inference", settings)
+    if plan is None or serving_features is None:
+        plan, feats = _serving(spark, source_dir, "inference", settings)
+    else:
+        feats = serving_features
     if log_location is None:
         log_location = plan.store.path("recommendation_log")
         plan.store.overwrite("recommendation_log", plan.m.raw.rec_log)
