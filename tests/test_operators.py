@@ -372,3 +372,29 @@ def test_parquet_with_other_columns_is_rejected(spark, scratch):
     spark.createDataFrame([(1, 2.0)], "ProductID bigint, price double").write.parquet(f"{scratch}/p")
     with pytest.raises(SchemaMismatch):
         read_parquet_table(spark, f"{scratch}/p", schemas.CATALOG_CHANGES, "catalog_changes")
+
+
+def test_filters_and_facets_follow_the_other_controls(spark):
+    r1, r2 = T(2026, 1, 9, 2), T(2026, 1, 12, 2)
+    log = log_rows(spark, [
+        (1, [item(1, "a", "x"), item(2, "b", "y")], "ML_HYBRID", r2, "v2", r1),
+        (2, [item(3, "c", "x")], "ML_HYBRID", r1, "v2", T(2026, 1, 6)),
+    ])
+    latest = reports.latest_recommendations(log)
+    kept = reports.filter_recommendations(latest, reason="x", from_ts=r2)
+    assert [(r["CustomerID"], r["product_name"]) for r in kept.collect()] == [(1, "a")]
+    assert reports.filter_recommendations(latest, run_ts_set=[]).count() == 0
+    facets = {(r["facet"], r["value"]): r["rows"] for r in reports.facet_counts(latest, reason="x").collect()}
+    assert facets[("reason", "x")] == 2 and facets[("reason", "y")] == 1
+    assert facets[("customer", "1")] == 1 and facets[("customer", "2")] == 1
+    assert facets[("run_ts", "2026-01-12 02:00:00")] == 1
+
+
+def test_daily_counts_with_date_range_and_monthly_sum(spark):
+    from datetime import date
+    log = log_rows(spark, [(c, [], "ML_HYBRID", t, "v2", T(2026, 1, 6)) for c, t in
+                           [(1, T(2026, 1, 9, 2)), (1, T(2026, 1, 9, 14)), (2, T(2026, 1, 12)), (3, T(2026, 2, 1))]])
+    daily = reports.daily_recommended_users(log, start=date(2026, 1, 9), end=date(2026, 1, 12))
+    assert sorted(map(tuple, daily.collect())) == [(date(2026, 1, 9), 2), (date(2026, 1, 12), 1)]
+    monthly = reports.monthly_recommended_users(reports.daily_recommended_users(log))
+    assert sorted(map(tuple, monthly.collect())) == [(date(2026, 1, 1), 3), (date(2026, 2, 1), 1)]

@@ -108,3 +108,12 @@ def test_stream_ingest_equals_reference(spark, small_dir):
     from shelfwise.plans.maintenance import stream_bronze_sales
     frames.assert_same(stream_bronze_sales(spark, small_dir), frames.duck(small_dir),
                        reference_sql("bronze_sales_stream"))
+
+
+def test_refit_with_same_seed_gives_same_scores(spark):
+    data = planted(spark, 600)
+    first, _ = model.train_ranker(data, model.RankerParams(n_rounds=4))
+    second, _ = model.train_ranker(data, model.RankerParams(n_rounds=4))
+    a = model.score(first, data, "probability")
+    b = model.score(second, data, "probability")
+    assert sorted(a.collect()) == sorted(b.collect())
