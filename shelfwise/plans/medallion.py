@@ -8,15 +8,29 @@ columnar files instead of re-running the cleaning windows.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.config import DEFAULT_SETTINGS, Settings, run_folder
+from shelfwise.config import DEFAULT_SETTINGS, Settings, run_folder, shared_folder
 from shelfwise.operators import cleaning, marts
-from shelfwise.sources.landing import RawTables
-from shelfwise.sources.tables import TableStore
+from shelfwise.sources.landing import DECLARED, RawTables
+from shelfwise.sources.tables import ReusableStore, TableStore, input_fingerprint
+
+# Library sources whose logic shapes the reusable tables; any change rebuilds them.
+_PACKAGE = Path(__file__).resolve().parent.parent
+_SHAPING_SOURCES = ["schemas.py", "sources/landing.py", "operators/cleaning.py", "operators/marts.py",
+                    "functions/text.py", "functions/calendar.py", "functions/segments.py", "plans/medallion.py"]
+
+
+def code_version() -> str:
+    digest = hashlib.sha1()
+    for name in _SHAPING_SOURCES:
+        digest.update((_PACKAGE / name).read_bytes())
+    return digest.hexdigest()
 
 GOLD_TABLES = ["customers_with_age_group", "sales_enriched", "user_product_interactions", "product_features",
                "frequently_bought_together", "trending_products", "user_category_preferences",
@@ -28,18 +42,24 @@ class Medallion:
     """Lazily built silver and gold tables of one landing folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                 settings: Settings = DEFAULT_SETTINGS):
+                 settings: Settings = DEFAULT_SETTINGS, reuse: ReusableStore | None = None):
         self.spark = spark
         self.raw = RawTables(spark, source_dir)
         self.store = store
         self.settings = settings
+        self.reuse = reuse
 
     @classmethod
     def with_shared_store(cls, spark: SparkSession, source_dir: str, job: str,
                           settings: Settings = DEFAULT_SETTINGS) -> "Medallion":
-        return cls(spark, source_dir, TableStore(spark, run_folder(spark, job)), settings)
+        """A medallion writing its job outputs to a fresh run folder, and reusing the
+        silver dimensions and enriched fact of an earlier refresh of the same inputs."""
+        return cls(spark, source_dir, TableStore(spark, run_folder(spark, job)), settings,
+                   refresh_store(spark, source_dir, settings))
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if self.reuse is not None:
+            return self.reuse.get_or_build(name, lambda: df)
         if self.store is None:
             return df
         return self.store.overwrite(name, df)
@@ -123,6 +143,15 @@ class Medallion:
         return stored
 
 
+def refresh_store(spark: SparkSession, source_dir: str, settings: Settings) -> ReusableStore:
+    """Reusable tables keyed by the landed files (names, sizes, modification times),
+    the settings and the code that shapes them."""
+    root = source_dir.rstrip("/")
+    paths = [f"{root}/{name}.parquet" for name in DECLARED] + [f"{root}/{name}" for name in DECLARED]
+    key = hashlib.sha1(repr((root, input_fingerprint(spark, paths), settings, code_version())).encode())
+    return ReusableStore(spark, f"{shared_folder(spark)}/shelfwise/refresh/{key.hexdigest()[:20]}")
+
+
 def refresh_report(store: TableStore, names: list[str]) -> DataFrame:
     """One row per stored table: its name and row count (from Parquet footers)."""
     parts = [store.read(n).select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows"))

@@ -20,7 +20,7 @@ from shelfwise.functions.calendar import ts
 from shelfwise.functions.scoring import rule_score
 from shelfwise.operators import evaluation, features, labels, model
 from shelfwise.plans.candidates import CandidatePlan
-from shelfwise.plans.medallion import Medallion
+from shelfwise.plans.medallion import Medallion, refresh_store
 from shelfwise.schemas import FEATURE_COLUMNS, PAIR
 from shelfwise.sources.tables import TableStore, create_keyed_table, table_exists, upsert
 
@@ -35,7 +35,7 @@ class TrainingPlan:
         self.source_dir = source_dir
         self.settings = settings
         self.store = TableStore(spark, run_folder(spark, job))
-        self.m = Medallion(spark, source_dir, self.store, settings)
+        self.m = Medallion(spark, source_dir, self.store, settings, refresh_store(spark, source_dir, settings))
 
     @cached_property
     def candidates(self) -> DataFrame:

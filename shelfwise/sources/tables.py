@@ -6,6 +6,8 @@ a table and reading it back is also how long plans cut their lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,58 @@ class TableStore:
         return self.read(name)
 
 
+class ReusableStore:
+    """Tables written once per key and reused by later jobs with the same inputs.
+
+    Each build writes to its own fresh folder `<root>/<name>/<build id>`; a table is
+    complete when its `_SUCCESS` marker exists. Readers take the first complete
+    build, so concurrent builders never overwrite each other's files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _complete(self, name: str) -> str | None:
+        fs, base = _fs(self.spark, f"{self.root}/{name}")
+        if not fs.exists(base):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        builds = sorted(status.getPath().toString() for status in fs.listStatus(base) if status.isDirectory())
+        for build in builds:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{build}/_SUCCESS")):
+                return build
+        return None
+
+    def get_or_build(self, name: str, build) -> DataFrame:
+        """The stored table `name`, building it with `build()` if no complete copy exists."""
+        done = self._complete(name)
+        if done is None:
+            done = f"{self.root}/{name}/{uuid.uuid4().hex}"
+            build().write.mode("error").parquet(done)
+        return self.spark.read.parquet(done)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """(file, size, modification time) of every file under `paths` that exist."""
+    entries = []
+    for path in paths:
+        fs, hadoop_path = _fs(spark, path)
+        if not fs.exists(hadoop_path):
+            continue
+        files = fs.listFiles(hadoop_path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(entries)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a readable table (works on any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

@@ -398,3 +398,28 @@ def test_daily_counts_with_date_range_and_monthly_sum(spark):
     assert sorted(map(tuple, daily.collect())) == [(date(2026, 1, 9), 2), (date(2026, 1, 12), 1)]
     monthly = reports.monthly_recommended_users(reports.daily_recommended_users(log))
     assert sorted(map(tuple, monthly.collect())) == [(date(2026, 1, 1), 3), (date(2026, 2, 1), 1)]
+
+
+def test_reusable_tables_build_once_per_input_key(spark, scratch):
+    import os
+    from shelfwise.config import DEFAULT_SETTINGS
+    from shelfwise.plans.medallion import refresh_store
+    from shelfwise.sources.tables import ReusableStore
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.createDataFrame([(1,)], "x int")
+
+    store = ReusableStore(spark, f"{scratch}/reuse")
+    assert store.get_or_build("t", build).count() == 1
+    assert store.get_or_build("t", build).count() == 1
+    assert len(calls) == 1
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{landing}/shopper_feed.parquet")
+    first = refresh_store(spark, landing, DEFAULT_SETTINGS).root
+    assert refresh_store(spark, landing, DEFAULT_SETTINGS).root == first
+    spark.createDataFrame([(2,)], "x int").write.mode("append").parquet(f"{landing}/shopper_feed.parquet")
+    assert refresh_store(spark, landing, DEFAULT_SETTINGS).root != first
+    assert refresh_store(spark, landing, DEFAULT_SETTINGS.with_(as_of=T(2026, 2, 1))).root != first
