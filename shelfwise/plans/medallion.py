@@ -57,23 +57,25 @@ class Medallion:
         return cls(spark, source_dir, TableStore(spark, run_folder(spark, job)), settings,
                    refresh_store(spark, source_dir, settings))
 
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+    def _keep(self, name: str, build) -> DataFrame:
+        """The table `name`: reused, written to the job's store, or lazy, in that order.
+        `build` makes the plan only when the table is not already stored."""
         if self.reuse is not None:
-            return self.reuse.get_or_build(name, lambda: df)
+            return self.reuse.get_or_build(name, build)
         if self.store is None:
-            return df
-        return self.store.overwrite(name, df)
+            return build()
+        return self.store.overwrite(name, build())
 
     # silver
     @cached_property
     def silver_customers(self) -> DataFrame:
         return self._keep("silver_customers",
-                          cleaning.silver_customers(cleaning.clean_customers(self.raw.shopper_feed)))
+                          lambda: cleaning.silver_customers(cleaning.clean_customers(self.raw.shopper_feed)))
 
     @cached_property
     def silver_products(self) -> DataFrame:
         return self._keep("silver_products",
-                          cleaning.silver_products(cleaning.clean_products(self.raw.catalog_feed)))
+                          lambda: cleaning.silver_products(cleaning.clean_products(self.raw.catalog_feed)))
 
     @cached_property
     def silver_sales(self) -> DataFrame:
@@ -88,7 +90,7 @@ class Medallion:
 
     @cached_property
     def sales_enriched(self) -> DataFrame:
-        return self._keep("sales_enriched", marts.sales_enriched(
+        return self._keep("sales_enriched", lambda: marts.sales_enriched(
             self.silver_sales, self.customers_with_age_group, self.silver_products))
 
     @cached_property
