@@ -23,7 +23,9 @@ from shelfwise.sources.tables import ReusableStore, TableStore, input_fingerprin
 # Library sources whose logic shapes the reusable tables; any change rebuilds them.
 _PACKAGE = Path(__file__).resolve().parent.parent
 _SHAPING_SOURCES = ["schemas.py", "sources/landing.py", "operators/cleaning.py", "operators/marts.py",
-                    "functions/text.py", "functions/calendar.py", "functions/segments.py", "plans/medallion.py"]
+                    "operators/candidates.py", "operators/features.py", "functions/text.py",
+                    "functions/calendar.py", "functions/segments.py", "plans/medallion.py", "plans/candidates.py",
+                    "plans/training.py"]
 
 
 def code_version() -> str:

@@ -37,9 +37,14 @@ class TrainingPlan:
         self.store = TableStore(spark, run_folder(spark, job))
         self.m = Medallion(spark, source_dir, self.store, settings, refresh_store(spark, source_dir, settings))
 
+    def _reused(self, name: str, build) -> DataFrame:
+        if self.m.reuse is not None:
+            return self.m.reuse.get_or_build(name, build)
+        return self.store.overwrite(name, build())
+
     @cached_property
     def candidates(self) -> DataFrame:
-        return self.store.overwrite("candidates", CandidatePlan(self.m).final())
+        return self._reused("candidates", lambda: CandidatePlan(self.m).final())
 
     def training_features(self, cutoff: datetime | None = None) -> DataFrame:
         s = self.settings
@@ -49,7 +54,7 @@ class TrainingPlan:
 
     @cached_property
     def stored_training_features(self) -> DataFrame:
-        return self.store.overwrite("training_features", self.training_features())
+        return self._reused("training_features", self.training_features)
 
     def serving_features(self, as_of: datetime | None = None) -> DataFrame:
         s = self.settings
