@@ -423,3 +423,22 @@ def test_reusable_tables_build_once_per_input_key(spark, scratch):
     spark.createDataFrame([(2,)], "x int").write.mode("append").parquet(f"{landing}/shopper_feed.parquet")
     assert refresh_store(spark, landing, DEFAULT_SETTINGS).root != first
     assert refresh_store(spark, landing, DEFAULT_SETTINGS.with_(as_of=T(2026, 2, 1))).root != first
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_candidates_and_metrics_do_not_depend_on_partitioning(spark, partitions):
+    import random
+    rnd = random.Random(partitions)
+    rows = [(c, rnd.randint(1, 400), rnd.choice(cand.SOURCE_ORDER)) for c in range(1, 6) for _ in range(300)]
+    df = spark.createDataFrame(rows, "CustomerID bigint, ProductID bigint, candidate_source string")
+    base = sorted(cand.candidate_products(df.coalesce(1), 50).collect())
+    assert sorted(cand.candidate_products(df.repartition(partitions), 50).collect()) == base
+    scored = spark.createDataFrame([(c, p, rnd.random(), rnd.randint(0, 1)) for c, p, _ in rows[:500]],
+                                   "CustomerID bigint, ProductID bigint, prediction_score double, label int")
+    scored = scored.dropDuplicates(["CustomerID", "ProductID"])
+    one = evaluation.ranking_metrics(scored.coalesce(1)).first()
+    many = evaluation.ranking_metrics(scored.repartition(partitions)).first()
+    assert one["customers"] == many["customers"]
+    assert all(math.isclose(one[k], many[k], rel_tol=1e-12) for k in ("recall_at_10", "precision_at_10",
+                                                                       "hit_rate_at_10"))
+    assert evaluation.roc_auc(scored.coalesce(1)).first() == evaluation.roc_auc(scored.repartition(partitions)).first()
