@@ -135,6 +135,10 @@ def candidate_source_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the gold tables it needs and overwrite the candidates table."""
+    """Build the gold tables it needs and overwrite the candidates table.
+
+    The candidate set of unchanged inputs is shared with the feature and training
+    jobs through the refresh store, so it is computed once."""
     plan = _candidates(spark, source_dir)
-    return plan.m.store.overwrite("candidates", plan.final())
+    shared = plan.m.reuse.get_or_build("candidates", plan.final)
+    return plan.m.store.overwrite("candidates", shared)
