@@ -130,6 +130,22 @@ def report_totals(report: DataFrame, key: str, measure: str) -> DataFrame:
     return report.groupBy(key).agg(F.sum(measure).cast("bigint").alias(measure))
 
 
+def recommendation_coverage(log: DataFrame, products: DataFrame) -> DataFrame:
+    """Per run: customers, distinct products recommended, their share of the current
+    catalogue, and the mean number of distinct non-null brands per list."""
+    catalogue = products.agg(F.count(F.lit(1))).scalar()
+    brands = F.size(F.array_compact(F.array_distinct(F.transform("recommendations", lambda x: x["brand"]))))
+    rows = log.groupBy("run_ts").agg(F.count(F.lit(1)).alias("customers"),
+                                     F.avg(brands).alias("avg_distinct_brands"))
+    listed = (log.select("run_ts", F.explode(F.transform("recommendations", lambda x: x["product_id"]))
+                         .alias("product_id"))
+              .groupBy("run_ts").agg(F.count_distinct("product_id").alias("distinct_products")))
+    distinct = F.coalesce(F.col("distinct_products"), F.lit(0)).cast("bigint")
+    return rows.join(listed, "run_ts", "left").select(
+        "run_ts", "customers", distinct.alias("distinct_products"),
+        (distinct / catalogue).cast("double").alias("catalog_share"), "avg_distinct_brands")
+
+
 def latest_snapshot_rows(log: DataFrame, n: int = 5) -> DataFrame:
     return log.orderBy(F.col("run_ts").desc(), F.col("CustomerID").asc()).limit(n)
 

@@ -208,6 +208,12 @@ def purchase_followup(spark: SparkSession, source_dir: str, days: int = 7) -> Da
     return reports.purchase_followup(m.raw.rec_log, m.sales_enriched, days)
 
 
+def recommendation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue coverage and brand diversity of every logged run."""
+    m = Medallion.with_shared_store(spark, source_dir, "coverage")
+    return reports.recommendation_coverage(m.raw.rec_log, m.silver_products)
+
+
 def log_until(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFrame:
     """The landed log as it stood before `as_of` (for replays)."""
     return _log(spark, source_dir).filter(F.col("run_ts") < ts(as_of))
