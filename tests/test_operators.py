@@ -442,3 +442,19 @@ def test_candidates_and_metrics_do_not_depend_on_partitioning(spark, partitions)
     assert all(math.isclose(one[k], many[k], rel_tol=1e-12) for k in ("recall_at_10", "precision_at_10",
                                                                        "hit_rate_at_10"))
     assert evaluation.roc_auc(scored.coalesce(1)).first() == evaluation.roc_auc(scored.repartition(partitions)).first()
+
+
+def test_browse_only_customers_are_neither_cold_nor_candidates(spark):
+    customers = spark.createDataFrame([(1,), (2,), (3,)], "CustomerID bigint")
+    rows = [dict(CustomerID=1, ProductID=10, OrderID="o1"), dict(CustomerID=2, ProductID=11, InteractionType="view")]
+    sales = enriched(spark, rows).withColumn("ProductRating", F.lit(4.0)).withColumn("ReviewsCount", F.lit(5))
+    cold = ranking.cold_users(customers, sales)
+    assert [r[0] for r in cold.collect()] == [3]
+    assert [r[0] for r in cand.active_users(marts.user_product_interactions(sales)).collect()] == [1]
+    product_features = marts.product_features(sales)
+    lists = ranking.cold_start_recommendations(
+        spark.createDataFrame([(3,), (4,)], "CustomerID bigint"), product_features, k=10).collect()
+    assert len(lists) == 2 and lists[0]["recommendations"] == lists[1]["recommendations"]
+    assert [i["product_id"] for i in lists[0]["recommendations"]] == [10, 11]
+    assert {i["reason"] for i in lists[0]["recommendations"]} == {"Popular products for new users"}
+    assert all(i["score"] == 0.0 for i in lists[0]["recommendations"])
