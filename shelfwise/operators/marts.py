@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import calendar_days_between, day, midnight_days_before, ts
+from shelfwise.functions.calendar import day, midnight_days_before, ts
 from shelfwise.functions.segments import age_group, price_band
 
 PURCHASE = "purchase"
