@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import array_udf, read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 _UNRANKED = np.iinfo(np.int64).max
 
 

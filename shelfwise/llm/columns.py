@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, _parse_datatype_string
 
 SLICE_ROWS = 256
+SLICE_BYTES = 2_000_000
 
 
 def array_udf(prepare: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str | DataType) -> Callable[..., Column]:
@@ -18,8 +19,8 @@ def array_udf(prepare: Callable[[], Callable[[pa.Array], pa.Array]], return_type
 
     `prepare()` runs once per task and returns the function that maps an array of
     values to an array of results of the same length. Values are handed over in slices
-    of `SLICE_ROWS`, so a task holds the working data of one slice only. Spark never
-    evaluates the function twice for one row.
+    of at most `SLICE_ROWS` rows and about `SLICE_BYTES` bytes, so a task holds the working
+    data of one slice only. Spark never evaluates the function twice for one row.
     """
     spark_type = _parse_datatype_string(return_type) if isinstance(return_type, str) else return_type
     arrow_type = to_arrow_type(spark_type)
@@ -27,8 +28,9 @@ def array_udf(prepare: Callable[[], Callable[[pa.Array], pa.Array]], return_type
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            parts = [compute(batch.slice(start, SLICE_ROWS)).cast(arrow_type) for start in range(0, len(batch), SLICE_ROWS)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
+            rows = max(1, min(SLICE_ROWS, len(batch) * SLICE_BYTES // max(batch.nbytes, 1)))
+            for start in range(0, len(batch), rows):
+                yield compute(batch.slice(start, rows)).cast(arrow_type)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, spark_type).asNondeterministic()
