@@ -220,6 +220,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                         .otherwise(F.col("component_id")).alias("component_id"))
 
 
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` without those whose group has a document with a smaller id.
+
+    Rows that share an id count as one document, which stays if any of them would.
+    Rows without an id always stay.
+    """
+    groups = near_duplicate_groups(docs)
+    dropped = (groups.filter(F.col("doc_id").isNotNull()).groupBy("doc_id")
+               .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept")).filter(~F.col("kept")))
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every whole document."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
