@@ -41,3 +41,16 @@ def _link_smaller(edges: DataFrame) -> DataFrame:
         F.struct(F.col("a"), F.col("lowest").alias("b")),
         F.struct(F.col("b").alias("a"), F.col("lowest").alias("b")))).alias("p")).select("p.a", "p.b")
     return pairs.filter(F.col("a") != F.col("b")).distinct()
+
+
+def smallest_reachable_id(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component_id): the smallest id among all rows whose node can be reached by edges.
+
+    `rows` has the columns id and node, any number of rows per node; rows without node
+    are passed over. Groups whose rows all lack an id get a null component_id.
+    """
+    nodes = (rows.filter(F.col("node").isNotNull()).groupBy("node").agg(F.min("id").alias("lowest"))
+             .join(connected_components(edges), "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    lowest = nodes.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    return nodes.join(lowest, "component").select("node", "component_id")

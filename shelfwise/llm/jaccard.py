@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import batch_udf, read_table
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import connected_components, smallest_reachable_id
 from shelfwise.llm.shingles import mix, shingle_set
 
 SIGNATURES = 20
@@ -210,11 +210,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sketches = sketch_texts(docs).checkpoint()
     families = candidate_families(sketches).checkpoint()
-    groups = connected_components(similar_sets(docs, sketches, families))
-    nodes = (sketches.filter(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("lowest"))
-             .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    lowest = nodes.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = nodes.join(lowest, "component").select("node", "component_id")
+    named = smallest_reachable_id(sketches.select(F.col("doc_id").alias("id"), "node"), similar_sets(docs, sketches, families))
     found = sketches.select("doc_id", "node", "n_shingles").join(named, "node", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id"))
                         .otherwise(F.col("component_id")).alias("component_id"))
