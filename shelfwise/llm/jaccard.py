@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import batch_udf, read_table
 from shelfwise.llm.components import connected_components, smallest_reachable_id
+from shelfwise.llm.exchange import KeyFilter, deal_pairs
 from shelfwise.llm.shingles import mix, shingle_set
 
 SIGNATURES = 20
 HASHES_PER_SIGNATURE = 3
 GROUPS = 32
-LEAF_SETS = 256
+LEAF_SETS = 1_024
 LEAF_HASHES = 250_000
 
 _SEEDS = np.random.default_rng(7).integers(1, 2 ** 63, SIGNATURES * HASHES_PER_SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,7 +114,7 @@ def _unpack(row: dict) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]
     return row["nodes"], sizes, hashes, counts
 
 
-def links_between(one: dict, other: dict | None) -> list[tuple[bytes, bytes]]:
+def links_between(one: dict, other: dict | None = None) -> list[tuple[bytes, bytes]]:
     """Edges that join all linked sets of two leaves (or within one): a spanning forest of their links."""
     nodes, sizes, hashes, counts = _unpack(one)
     n_one = len(nodes)
@@ -163,8 +164,7 @@ def links_between(one: dict, other: dict | None) -> list[tuple[bytes, bytes]]:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            one, other = batch["one"][row].as_py(), batch["other"][row].as_py()
-            edges = links_between(one, None if one["leaf"] == other["leaf"] else other)
+            edges = links_between(*batch["parts"][row].as_py())
             yield pa.RecordBatch.from_pydict({"a": pa.array([e[0] for e in edges], pa.binary()),
                                               "b": pa.array([e[1] for e in edges], pa.binary())})
 
@@ -175,12 +175,13 @@ def similar_sets(docs: DataFrame, sketches: DataFrame, families: DataFrame) -> D
     The text of one document per node is read again. Leaves are cut from sorted runs
     and dealt out by pairs, so a family of any size is compared by many tasks.
     """
-    spark = docs.sparkSession
     wanted = (sketches.join(families, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"),
-                                                                  F.first("component").alias("family")))
+                                                                  F.first("component").alias("family"))
+              .checkpoint())
     packed = batch_udf(lambda: lambda texts: [
         (_node(s), len(s), s.tobytes()) for s in map(shingle_set, texts)], "struct<own:binary,n:int,hashes:binary>")
-    sets = (docs.select("doc_id", "text").join(wanted, "doc_id").select("family", "node", packed("text").alias("s"))
+    chosen = docs.select("doc_id", "text").filter(KeyFilter(wanted.select("doc_id")).may_hold(F.col("doc_id")))
+    sets = (chosen.join(wanted, "doc_id").select("family", "node", packed("text").alias("s"))
             .filter(F.col("s.own") == F.col("node")).select("family", "node", "s.n", "s.hashes")
             .dropDuplicates(["node"]))
     leaves = (sets.repartitionByRange("family", "n", "node").sortWithinPartitions("family", "n", "node")
@@ -194,10 +195,8 @@ def similar_sets(docs: DataFrame, sketches: DataFrame, families: DataFrame) -> D
         & (100 * F.col("other.largest") >= 80 * F.col("one.smallest"))
         & (180 * bound >= 80 * (F.col("one.smallest") + F.col("other.smallest")))
     ).select(F.col("one.leaf").alias("first"), F.col("other.leaf").alias("second"))
-    content = F.struct("leaf", "nodes", "sizes", "hashes")
-    held = (pairs.join(leaves.select(F.col("leaf").alias("first"), content.alias("one")), "first")
-            .join(leaves.select(F.col("leaf").alias("second"), content.alias("other")), "second"))
-    return held.repartition("first", "second").select("one", "other").mapInArrow(_compare, "a binary, b binary")
+    held = deal_pairs(pairs, leaves.select("leaf", "nodes", "sizes", "hashes"), "leaf")
+    return held.select("parts").mapInArrow(_compare, "a binary, b binary")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

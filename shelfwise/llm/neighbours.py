@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import batch_udf, read_table
 from shelfwise.llm.components import smallest_reachable_id
+from shelfwise.llm.exchange import deal_pairs
 
 MIN_COSINE = 0.95
-VECTORS_PER_CELL = 400
+VECTORS_PER_CELL = 150
 MAX_PIVOTS = 16_384
 CELLS_PER_VECTOR = 6
-BLOCK_VECTORS = 1_024
+BLOCK_VECTORS = 2_048
 ERROR_WIDTHS = 5.0
 _PAIRS_AT_ONCE = 50_000
 
@@ -119,7 +120,7 @@ def _pack_blocks(dimensions: int):
     return pack
 
 
-def _linked_pairs(one: dict, other: dict, dimensions: int, turn: np.ndarray, cell: int) -> np.ndarray:
+def _linked_pairs(one: dict, other: dict, dimensions: int, turn: np.ndarray) -> np.ndarray:
     """Places (i, j) of the linked vectors of two blocks that no smaller common cell compares."""
     a, b = (np.frombuffer(x["vectors"], np.float64).reshape(-1, dimensions) for x in (one, other))
     cells_a, cells_b = (np.frombuffer(x["cells"], np.int32).reshape(len(v), -1) for x, v in ((one, a), (other, b)))
@@ -135,7 +136,7 @@ def _linked_pairs(one: dict, other: dict, dimensions: int, turn: np.ndarray, cel
         i, j = i[linked], j[linked]
         shared = cells_a[i][:, :, None] == cells_b[j][:, None, :]
         first = np.where(shared.any(axis=2), cells_a[i], np.iinfo(np.int32).max).min(axis=1)
-        kept.append(np.column_stack([i, j])[first == cell])
+        kept.append(np.column_stack([i, j])[first == one["cell"]])
     return np.concatenate(kept) if kept else np.zeros((0, 2), np.int64)
 
 
@@ -145,9 +146,9 @@ def _compare_blocks(dimensions: int):
         turn = rotation(dimensions)
         for batch in batches:
             for row in range(len(batch)):
-                one, other = batch["one"][row].as_py(), batch["other"][row].as_py()
-                same = one["block"] == other["block"]
-                pairs = _linked_pairs(one, other, dimensions, turn, batch["cell"][row].as_py())
+                parts = batch["parts"][row].as_py()
+                one, other, same = parts[0], parts[-1], len(parts) == 1
+                pairs = _linked_pairs(one, other, dimensions, turn)
                 nodes = one["nodes"] if same else one["nodes"] + other["nodes"]
                 weights = np.array(one["weights"] if same else one["weights"] + other["weights"], np.int64)
                 i, j = pairs[:, 0], pairs[:, 1] + (0 if same else len(one["nodes"]))
@@ -203,12 +204,9 @@ def link_embeddings(embeddings: DataFrame, id_column: str = "vec_id", vector_col
     blocks = (members.repartitionByRange("cell", "node").sortWithinPartitions("cell", "node")
               .mapInArrow(_pack_blocks(dimensions), _BLOCK).checkpoint())
     one, other = blocks.select("cell", F.col("block").alias("first")), blocks.select("cell", F.col("block").alias("second"))
-    content = F.struct("block", "nodes", "weights", "cells", "vectors", "codes", "factors")
-    pairs = (one.join(other, "cell").filter(F.col("first") <= F.col("second"))
-             .join(blocks.select(F.col("block").alias("first"), content.alias("one")), "first")
-             .join(blocks.select(F.col("block").alias("second"), content.alias("other")), "second")
-             .repartition("first", "second").select("cell", "one", "other"))
-    found = pairs.mapInArrow(_compare_blocks(dimensions), "node binary, links bigint, near binary").checkpoint()
+    pairs = one.join(other, "cell").filter(F.col("first") <= F.col("second")).select("first", "second")
+    found = (deal_pairs(pairs, blocks, "block").select("parts")
+             .mapInArrow(_compare_blocks(dimensions), "node binary, links bigint, near binary").checkpoint())
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = smallest_reachable_id(rows, found.select(F.col("node").alias("a"), F.col("near").alias("b")))
     weights = nodes.select("node", "weight").join(links, "node", "left")

@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import run_folder
 from shelfwise.llm.columns import batch_udf, read_table, with_results
+from shelfwise.llm.exchange import KeyFilter
 from shelfwise.llm.shingles import mix
 
 WINDOW = 200
 ANCHOR = 64
 BATCHES = 2
 BLOCK_WINDOWS = 16
-FILTER_BITS = 1 << 26
 SCAN_BYTES = 1_000_000
 
 _STARTS = WINDOW - ANCHOR + 1
@@ -117,30 +117,6 @@ def window_blocks(contexts: list[bytes], places: np.ndarray, size: int) -> tuple
             mix(content + (high - block * size).astype(np.uint64)).view(np.int64))
 
 
-class KeyFilter:
-    """A set of 64-bit keys that may hold more than was put in, never less, in FILTER_BITS bits whatever its size.
-
-    It keeps most rows without a match out of a shuffle. A filter that is too small for
-    its keys lets more rows pass, and the join after it still decides.
-    """
-
-    def __init__(self, keys: DataFrame):
-        column = F.col(keys.columns[0])
-        bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-        rows = (keys.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word"))
-                .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow())
-        bits = np.zeros(FILTER_BITS // 64, np.int64)
-        bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-        self.bits = keys.sparkSession.sparkContext.broadcast(bits)
-
-    def may_hold(self, column: Column) -> Column:
-        """Condition on a bigint column. Needs Python only to look up the bit."""
-        bits = self.bits
-        found = batch_udf(lambda: lambda places: (bits.value[np.array(places) // 64] >> (np.array(places) % 64) & 1 == 1).tolist(),
-                          "boolean")
-        return found(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
-
-
 class SuffixFamily:
     """Sparse suffix arrays of doubling size: array n covers 2 ** n batches."""
 
