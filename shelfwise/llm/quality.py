@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import batch_udf, read_table, with_results
 from shelfwise.llm.training import held_out, labelled_texts
 
-MAX_LABELLED = 6_000
+MAX_LABELLED = 4_000
 LATENT_DIMENSIONS = 48
 NEIGHBOURS = 25
 PREDICT_FROM = 0.5
@@ -121,10 +121,13 @@ def train_neighbour_model(sample: DataFrame) -> NeighbourModel:
     if not rows:
         return NeighbourModel(np.ones(N_TERMS, np.float32), np.zeros((N_TERMS, 1), np.float32),
                               np.zeros((0, 1), np.float32), labels, 0.5)
-    terms = np.frombuffer(b"".join(r[1] for r in rows), np.float16).reshape(len(rows), N_TERMS).astype(np.float32)
-    rarity = np.log1p(len(rows) / (1 + (terms > 0).sum(axis=0))).astype(np.float32)
+    terms = np.empty((len(rows), N_TERMS), np.float32)
+    for n, row in enumerate(rows):
+        terms[n] = np.frombuffer(row[1], np.float16)
+    del rows
+    rarity = np.log1p(len(terms) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32)
     terms *= rarity
-    terms = _unit(terms)
+    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
     basis = latent_basis(terms, LATENT_DIMENSIONS)
     return NeighbourModel(rarity, basis, _unit(terms @ basis), labels, float(labels.mean()))
 
