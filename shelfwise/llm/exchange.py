@@ -11,6 +11,12 @@ from shelfwise.llm.columns import batch_udf
 FILTER_BITS = 1 << 26
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Writes `df` as a new Parquet table and reads it back, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class KeyFilter:
     """A set of keys that may hold more than was put in, never less, in FILTER_BITS bits whatever its size.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import run_folder
 from shelfwise.llm.columns import batch_udf, read_table, with_results
-from shelfwise.llm.exchange import KeyFilter
+from shelfwise.llm.exchange import KeyFilter, store
 from shelfwise.llm.shingles import mix
 
 WINDOW = 200
@@ -39,10 +39,9 @@ _PLACE_BITS = np.uint64(30)
 _SEGMENT = {"doc": pa.int64(), "anchor": pa.int64(), "span": pa.int64(), "first": pa.int32(), "windows": pa.int16(),
             "place": pa.int16()}
 _SEGMENT_DDL = "doc bigint, anchor bigint, span bigint, first int, windows smallint, place smallint"
-_BLOCK = {"anchor": pa.int64(), "span": pa.int64(), "weight": pa.int64(), "block": pa.int16(), "low": pa.int16(),
+_BLOCK = {"span": pa.int64(), "weight": pa.int64(), "block": pa.int16(), "low": pa.int16(),
           "high": pa.int16(), "core": pa.int64(), "content": pa.int64()}
-_BLOCK_DDL = ("anchor bigint, span bigint, weight bigint, block smallint, low smallint, high smallint, core bigint, "
-              "content bigint")
+_BLOCK_DDL = "span bigint, weight bigint, block smallint, low smallint, high smallint, core bigint, content bigint"
 
 
 def string_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +171,9 @@ def _kinds(rows: DataFrame, whole: str, part: str, first: list[Column]) -> DataF
 
 
 def _cut(contexts: DataFrame, size: int) -> DataFrame:
-    """Blocks of `size` windows of each context (anchor, span, weight, place, bytes, blocks); null blocks means all.
+    """Blocks of `size` windows of each context (span, weight, place, bytes, blocks).
 
-    Otherwise only windows within the listed blocks of BLOCK_WINDOWS are returned.
+    blocks has a bit for each block of BLOCK_WINDOWS whose windows are wanted.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -183,26 +182,26 @@ def _cut(contexts: DataFrame, size: int) -> DataFrame:
                 owner, block, low, high, core, content = window_blocks(
                     batch["bytes"].to_pylist(), batch["place"].to_numpy().astype(np.int64), size)
                 wanted = batch["blocks"].to_numpy()[owner] >> (low // BLOCK_WINDOWS) & 1 == 1
-                own = {name: batch[name].to_numpy()[owner] for name in ("anchor", "span", "weight")}
+                own = {name: batch[name].to_numpy()[owner] for name in ("span", "weight")}
                 values = own | {"block": block, "low": low, "high": high, "core": core, "content": content}
                 yield _rows({name: value[wanted] for name, value in values.items()}, _BLOCK)
 
-    return contexts.select("anchor", "span", "weight", "place", "bytes", "blocks").mapInArrow(cut, _BLOCK_DDL)
+    return contexts.select("span", "weight", "place", "bytes", "blocks").mapInArrow(cut, _BLOCK_DDL)
 
 
 def _contexts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of one occurrence of each wanted segment (anchor, span, weight, doc, first, windows, place)."""
-    held = wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "span", "weight", "first", "windows", "place")).alias("parts"))
+    """The bytes of one occurrence of each wanted segment (span, weight, doc, first, windows, place)."""
+    held = wanted.groupBy("doc").agg(F.collect_list(F.struct("span", "weight", "first", "windows", "place")).alias("parts"))
     cut = batch_udf(lambda: lambda rows: [_slices(r["text"], r["parts"]) for r in rows],
-                    "array<struct<anchor:bigint,span:bigint,weight:bigint,place:smallint,bytes:binary>>")
+                    "array<struct<span:bigint,weight:bigint,place:smallint,bytes:binary>>")
     found = (texts.filter(KeyFilter(held.select("doc")).may_hold(F.col("doc"))).join(held, "doc")
              .select(F.explode(cut(F.struct("text", "parts"))).alias("c")).select("c.*"))
-    return found.dropDuplicates(["anchor", "span"]).withColumn("blocks", F.lit(-1).cast("bigint"))
+    return found.dropDuplicates(["span"]).withColumn("blocks", F.lit(-1).cast("bigint"))
 
 
 def _slices(text: str, parts: list[dict]) -> list[tuple]:
     data = text.encode("utf-8", "replace")
-    return [(p["anchor"], p["span"], p["weight"], p["place"], data[p["first"]:p["first"] + p["windows"] + WINDOW - 1])
+    return [(p["span"], p["weight"], p["place"], data[p["first"]:p["first"] + p["windows"] + WINDOW - 1])
             for p in parts]
 
 
@@ -213,7 +212,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     often as they occur.
     """
     spark = texts.sparkSession
-    family = SuffixFamily(spark, run_folder(spark, "suffixes"))
+    folder = run_folder(spark, "repeats")
+    family = SuffixFamily(spark, folder)
     batch = F.pmod(F.col("doc"), F.lit(BATCHES))
     repeated = None
     for number in range(BATCHES):
@@ -221,26 +221,29 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         repeated = more if repeated is None else repeated.unionByName(more)
     repeated = repeated.distinct()
     found = text_segments(texts)
-    found = found.filter(KeyFilter(repeated).may_hold(F.col("anchor"))).join(repeated, "anchor").checkpoint()
+    found = store(found.filter(KeyFilter(repeated).may_hold(F.col("anchor"))).join(repeated, "anchor"), f"{folder}/segments")
 
+    # A span's hash covers all bytes of its segment, so it stands for the segment from here on.
     one = F.min(F.struct("doc", "first", "windows", "place")).alias("one")
-    kinds = _kinds(found.withColumn("weight", F.lit(1).cast("bigint")), "span", "anchor", [one]).checkpoint()
-    wanted = kinds.filter("mixed").select("anchor", "span", F.col("n").alias("weight"), "one.*")
-    contexts = _contexts(texts, wanted).checkpoint()
-    blocks = _cut(contexts, BLOCK_WINDOWS).checkpoint()
-    judged = blocks.join(_kinds(blocks, "content", "core", []), ["core", "content"])
-    open_blocks = judged.filter("mixed").groupBy("anchor", "span").agg(
-        F.expr("bit_or(shiftleft(1L, cast(block as int)))").alias("blocks"))
-    windows = _cut(contexts.drop("blocks").join(open_blocks, ["anchor", "span"]), 1).checkpoint()
-    again = windows.join(windows.groupBy("core").agg(F.sum("weight").alias("n")).filter("n > 1").drop("n"), "core")
-    parts = (judged.filter("repeated").select("anchor", "span", "low", "high")
-             .unionByName(again.select("anchor", "span", "low", "high"))
-             .groupBy("anchor", "span").agg(F.collect_list(F.struct("low", "high")).alias("parts")))
-    whole = found.join(kinds.select("anchor", "span", "repeated"), ["anchor", "span"])
-    runs = whole.filter("repeated").select("doc", "first", (F.col("first") + F.col("windows") - 1).alias("last")).unionByName(
-        whole.filter("not repeated").join(parts, ["anchor", "span"]).select("doc", (F.col("first") + F.col("place")).alias("at"), F.explode("parts").alias("p"))
-        .select("doc", (F.col("at") - F.col("p.high")).alias("first"), (F.col("at") - F.col("p.low")).alias("last")))
-    return runs.distinct().groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    spans = store(_kinds(found.withColumn("weight", F.lit(1).cast("bigint")), "span", "anchor", [one]), f"{folder}/spans")
+    wanted = spans.filter("mixed").select("span", F.col("n").alias("weight"), "one.*")
+    contexts = store(_contexts(texts, wanted), f"{folder}/contexts")
+    blocks = store(_cut(contexts, BLOCK_WINDOWS), f"{folder}/blocks")
+    kinds = store(_kinds(blocks, "content", "core", []).select("content", "repeated", "mixed"), f"{folder}/kinds")
+    open_blocks = (blocks.join(kinds.filter("mixed"), "content").groupBy("span")
+                   .agg(F.expr("bit_or(shiftleft(1L, cast(block as int)))").alias("blocks")))
+    windows = store(_cut(contexts.drop("blocks").join(open_blocks, "span"), 1).select("span", "weight", "low", "core"),
+                    f"{folder}/windows")
+    again = windows.join(windows.groupBy("core").agg(F.sum("weight").alias("n")).filter("n > 1").select("core"), "core")
+    once = spans.filter("not repeated").select("span")
+    parts = (blocks.join(kinds.filter("repeated"), "content").select("span", "low", "high")
+             .unionByName(again.select("span", "low", F.col("low").alias("high"))).join(once, "span")
+             .groupBy("span").agg(F.collect_list(F.struct("low", "high")).alias("parts")))
+    whole = found.join(spans.filter("repeated").select("span"), "span", "left_semi").select(
+        "doc", "first", (F.col("first") + F.col("windows") - 1).alias("last"))
+    partly = (found.join(parts, "span").select("doc", (F.col("first") + F.col("place")).alias("at"), F.explode("parts").alias("p"))
+              .select("doc", (F.col("at") - F.col("p.high")).alias("first"), (F.col("at") - F.col("p.low")).alias("last")))
+    return whole.unionByName(partly).distinct().groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
 def _without(text: str | None, runs: list[dict] | None) -> tuple[int, list[tuple[int, int]], bytes]:
@@ -266,7 +269,8 @@ def remove_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     keyed = docs.withColumn("__doc", F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
     texts = keyed.select(F.col("__doc").alias("doc"), F.col(text_column).alias("text")).filter(F.octet_length("text") >= WINDOW)
-    runs = repeated_windows(texts).select(F.col("doc").alias("__doc"), F.col("runs").alias("__runs")).checkpoint()
+    runs = store(repeated_windows(texts).select(F.col("doc").alias("__doc"), F.col("runs").alias("__runs")),
+                 run_folder(docs.sparkSession, "removed"))
     keyed = keyed.withColumn("__may", KeyFilter(runs.select("__doc")).may_hold(F.col("__doc")))
     touched = keyed.filter("__may").join(runs, "__doc", "left")
     others = keyed.filter("not __may").withColumn("__runs", F.lit(None).cast(runs.schema["__runs"].dataType))
