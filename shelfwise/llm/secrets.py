@@ -5,8 +5,8 @@ A small convolutional network, written in numpy, also reads every other long str
 key-like characters together with the text around it. It learns from strings that the
 patterns found and strings that they passed over; with some of the surrounding words
 hidden, it learns to tell keys by their characters. Its scores are calibrated on strings
-kept aside, and the threshold is the highest that still finds the required share of the
-known secrets among them.
+kept aside, and the threshold lies halfway between the highest that still finds the required share
+of the known secrets among them and the next string that is none.
 """
 
 from __future__ import annotations
@@ -146,8 +146,11 @@ def train_network(windows: np.ndarray, labels: np.ndarray, epochs: int = 12, rat
     aside, truth = windows[kept_aside], labels[kept_aside]
     scale = fit_logistic(network.logits(aside)[:, None], truth.astype(float))
     network = SecretNetwork(*values, (float(scale[0]), float(scale[1])))
-    known = np.sort(network.scores(aside)[truth > 0])
-    return SecretNetwork(*values, network.scale, float(known[int((1 - REQUIRED_RECALL) * len(known))]))
+    signals = network.scale[0] * network.logits(aside) + network.scale[1]
+    known = np.sort(signals[truth > 0])
+    highest = known[int((1 - REQUIRED_RECALL) * len(known))]
+    below = signals[(truth == 0) & (signals < highest)]
+    return SecretNetwork(*values, network.scale, float(sigmoid((highest + below.max(initial=-np.inf)) / 2 if len(below) else highest)))
 
 
 def _training_strings(texts: list[str | None]) -> list[list[tuple[bytes, int]]]:
