@@ -6,6 +6,7 @@ run can be replayed exactly: `as_of` stands in for "now" everywhere.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -93,3 +94,14 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/shelfwise/{job}/{uuid.uuid4().hex}"
+
+
+# Part of every stored table's folder. Raise it when a change of the code changes stored tables.
+TABLES_VERSION = 2
+
+
+def tables_folder(spark: SparkSession, source_dir: str) -> str:
+    """The lasting folder for all tables built from one landing folder."""
+    landing = source_dir.rstrip("/")
+    key = hashlib.sha1(landing.encode()).hexdigest()[:12]
+    return f"{shared_folder(spark)}/shelfwise/tables-{TABLES_VERSION}/{landing.rsplit('/', 1)[-1]}-{key}"

@@ -33,11 +33,6 @@ def season(event_time: str | Column) -> Column:
             .otherwise("Festive"))
 
 
-def calendar_days_between(earlier: Column, later: Column) -> Column:
-    """Calendar-day difference date(later) - date(earlier)."""
-    return F.datediff(F.to_date(later), F.to_date(earlier))
-
-
 def hours_between(earlier: Column, later: Column) -> Column:
     """Exact elapsed hours from `earlier` to `later` (zone-free timestamps)."""
     micros = F.timestamp_diff("MICROSECOND", earlier, later)

@@ -17,8 +17,3 @@ def parse_int(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     digits = F.regexp_extract(c, _INTEGER_TEXT, 1)
     return F.when(digits != "", digits.try_cast("int"))
-
-
-def lowered(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(c)

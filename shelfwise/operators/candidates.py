@@ -175,3 +175,29 @@ def candidate_products(candidates: DataFrame, cap: int = 200) -> DataFrame:
     names = F.array(*[F.lit(s) for s in SOURCE_ORDER])
     return picked.select("CustomerID", "ProductID", F.element_at(names, F.col("_priority") + 1)
                          .alias("candidate_source"))
+
+
+# Sources whose number is a model input; a customer's own purchases and discounts are not.
+COUNTED_SOURCES = [s for s in SOURCE_ORDER if s not in ("user_history", "discount")]
+
+
+def all_source_flags(union: DataFrame, cap: int) -> DataFrame:
+    """Each customer's `cap` lowest pairs with a flag for every source that proposes them, and how many count.
+
+    `union` may come from segment lists trimmed to `cap`: a pair that survives the cap
+    is among the lowest `cap` of every list that holds it.
+    """
+    flags = [F.max((F.col("candidate_source") == s).cast("int")).alias(f"src_{s}") for s in SOURCE_ORDER]
+    pairs = lowest_ids(union.groupBy("CustomerID", "ProductID").agg(*flags), "CustomerID", cap)
+    return pairs.withColumn("num_sources", sum(F.col(f"src_{s}") for s in COUNTED_SOURCES))
+
+
+def coverage_by_source(candidates: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer age group and source: candidates, customers and the share of the group's candidates.
+
+    Customers without a customer row form a group of their own, with a null AgeGroup.
+    """
+    counted = (candidates.join(customers.select("CustomerID", "AgeGroup"), "CustomerID", "left")
+               .groupBy("AgeGroup", "candidate_source")
+               .agg(F.count(F.lit(1)).alias("candidates"), F.count_distinct("CustomerID").alias("customers")))
+    return counted.withColumn("share", F.col("candidates") / F.sum("candidates").over(Window.partitionBy("AgeGroup")))

@@ -6,6 +6,7 @@ literal) or a per-customer window, so the log is never collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -130,6 +131,19 @@ def report_totals(report: DataFrame, key: str, measure: str) -> DataFrame:
     return report.groupBy(key).agg(F.sum(measure).cast("bigint").alias(measure))
 
 
+def all_report_totals(log: DataFrame) -> DataFrame:
+    """(report, label, total) of the four monitoring reports over one state of the log."""
+    reports = [("coverage_by_type", coverage_by_type(log), "recommendation_type", "user_count"),
+               ("monthly_recommended_users", monthly_recommended_users(daily_recommended_users(log)), "month",
+                "total_users_recommended"),
+               ("top_recommended_products", top_recommended_products(log), "product", "recommendation_count"),
+               ("reason_distribution", reason_distribution(log), "reason", "count")]
+    parts = [report_totals(report, key, measure).select(F.lit(name).alias("report"), F.col(key).cast("string").alias("label"),
+                                                        F.col(measure).alias("total"))
+             for name, report, key, measure in reports]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def recommendation_coverage(log: DataFrame, products: DataFrame) -> DataFrame:
     """Per run: customers, distinct products recommended, their share of the current
     catalogue, and the mean number of distinct non-null brands per list."""

@@ -58,6 +58,11 @@ class CandidatePlan:
         cap = cap or self.settings.candidate_cap
         return cand.candidate_products(cand.union_candidates(*self.sources(cap)), cap)
 
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The final set of the settings' date and cap, kept with the landing folder's tables."""
+        return self.m.stored(f"candidates_{self.settings.as_of:%Y%m%dT%H%M}_{self.settings.candidate_cap}", self.final)
+
     def union_counts(self) -> DataFrame:
         """Rows and distinct pairs per source in the uncapped bag union.
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.config import DEFAULT_SETTINGS
 from shelfwise.operators import exploration as ex
 from shelfwise.plans.medallion import Medallion
+from shelfwise.plans.serving import landed_log
 
 
 def _gold(spark: SparkSession, source_dir: str) -> Medallion:
-    return Medallion.with_shared_store(spark, source_dir, "exploration")
+    return Medallion(spark, source_dir)
 
 
 def sample_events(spark: SparkSession, source_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
@@ -56,7 +57,7 @@ def interaction_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _gold(spark, source_dir)
-    return ex.data_freshness(m.silver_sales, m.raw.shop_events, m.raw.rec_log, DEFAULT_SETTINGS.as_of)
+    return ex.data_freshness(m.clean_events, m.raw.shop_events, landed_log(spark, source_dir), DEFAULT_SETTINGS.as_of)
 
 
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:

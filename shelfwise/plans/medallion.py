@@ -1,38 +1,21 @@
 """The bronze -> silver -> gold chain over one landing folder.
 
-`Medallion` exposes every table as a lazily built DataFrame. With a `TableStore`
-the silver customer and product dimensions and the enriched event fact are written
-once and read back, which cuts the lineage and lets every later table scan compact
-columnar files instead of re-running the cleaning windows.
+`Medallion` exposes every table as a DataFrame. The silver dimensions and the enriched
+event fact are stored under the landing folder's own tables and built anew only when
+the files they come from have changed; the other tables are plans on top of them.
 """
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.config import DEFAULT_SETTINGS, Settings, run_folder, shared_folder
+from shelfwise.config import DEFAULT_SETTINGS, Settings, tables_folder
 from shelfwise.operators import cleaning, marts
-from shelfwise.sources.landing import DECLARED, RawTables
-from shelfwise.sources.tables import ReusableStore, TableStore, input_fingerprint
-
-# Library sources whose logic shapes the reusable tables; any change rebuilds them.
-_PACKAGE = Path(__file__).resolve().parent.parent
-_SHAPING_SOURCES = ["schemas.py", "sources/landing.py", "operators/cleaning.py", "operators/marts.py",
-                    "operators/candidates.py", "operators/features.py", "functions/text.py",
-                    "functions/calendar.py", "functions/segments.py", "plans/medallion.py", "plans/candidates.py",
-                    "plans/training.py"]
-
-
-def code_version() -> str:
-    digest = hashlib.sha1()
-    for name in _SHAPING_SOURCES:
-        digest.update((_PACKAGE / name).read_bytes())
-    return digest.hexdigest()
+from shelfwise.sources.landing import RawTables, landed_path
+from shelfwise.sources.tables import TableStore
 
 GOLD_TABLES = ["customers_with_age_group", "sales_enriched", "user_product_interactions", "product_features",
                "frequently_bought_together", "trending_products", "user_category_preferences",
@@ -41,49 +24,38 @@ GOLD_TABLES = ["customers_with_age_group", "sales_enriched", "user_product_inter
 
 
 class Medallion:
-    """Lazily built silver and gold tables of one landing folder."""
+    """Silver and gold tables of one landing folder, and the store that keeps its tables."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                 settings: Settings = DEFAULT_SETTINGS, reuse: ReusableStore | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS):
         self.spark = spark
+        self.source_dir = source_dir
         self.raw = RawTables(spark, source_dir)
-        self.store = store
+        self.store = TableStore(spark, tables_folder(spark, source_dir))
         self.settings = settings
-        self.reuse = reuse
-
-    @classmethod
-    def with_shared_store(cls, spark: SparkSession, source_dir: str, job: str,
-                          settings: Settings = DEFAULT_SETTINGS) -> "Medallion":
-        """A medallion writing its job outputs to a fresh run folder, and reusing the
-        silver dimensions and enriched fact of an earlier refresh of the same inputs."""
-        return cls(spark, source_dir, TableStore(spark, run_folder(spark, job)), settings,
-                   refresh_store(spark, source_dir, settings))
-
-    def _keep(self, name: str, build) -> DataFrame:
-        """The table `name`: reused, written to the job's store, or lazy, in that order.
-        `build` makes the plan only when the table is not already stored."""
-        if self.reuse is not None:
-            return self.reuse.get_or_build(name, build)
-        if self.store is None:
-            return build()
-        return self.store.overwrite(name, build())
+
+    def stored(self, name: str, build, feeds: tuple[str, ...] = ("shopper_feed", "catalog_feed", "shop_events")) -> DataFrame:
+        """The stored table `name`, built by `build` if one of the landed `feeds` is newer."""
+        return self.store.refreshed(name, [landed_path(self.spark, self.source_dir, feed) for feed in feeds], build)
 
     # silver
     @cached_property
     def silver_customers(self) -> DataFrame:
-        return self._keep("silver_customers",
-                          lambda: cleaning.silver_customers(cleaning.clean_customers(self.raw.shopper_feed)))
+        return self.stored("silver_customers", lambda: cleaning.silver_customers(
+            cleaning.clean_customers(self.raw.shopper_feed)), ("shopper_feed",))
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return self._keep("silver_products",
-                          lambda: cleaning.silver_products(cleaning.clean_products(self.raw.catalog_feed)))
+        return self.stored("silver_products", lambda: cleaning.silver_products(
+            cleaning.clean_products(self.raw.catalog_feed)), ("catalog_feed",))
+
+    @cached_property
+    def clean_events(self) -> DataFrame:
+        """Clean, deduplicated events without product names."""
+        return cleaning.dedup_sales(cleaning.clean_sales(self.raw.shop_events))
 
     @cached_property
     def silver_sales(self) -> DataFrame:
-        """Clean, deduplicated events. Kept lazy: the enriched fact built on it is the
-        table that later stages reuse, so writing both would double the largest write."""
-        return cleaning.silver_sales(self.raw.shop_events, self.silver_products)
+        return cleaning.attach_product_names(self.clean_events, self.silver_products)
 
     # gold
     @cached_property
@@ -92,8 +64,8 @@ class Medallion:
 
     @cached_property
     def sales_enriched(self) -> DataFrame:
-        return self._keep("sales_enriched", lambda: marts.sales_enriched(
-            self.silver_sales, self.customers_with_age_group, self.silver_products))
+        return self.stored("sales_enriched", lambda: marts.sales_enriched(
+            self.clean_events, self.customers_with_age_group, self.silver_products))
 
     @cached_property
     def user_product_interactions(self) -> DataFrame:
@@ -136,24 +108,12 @@ class Medallion:
         return marts.hybrid_scores(self.user_product_interactions, self.weighted_interactions,
                                    self.product_features, self.silver_products)
 
-    def persist_gold(self, names: list[str] | None = None) -> dict[str, DataFrame]:
-        """Write the named gold tables (all by default) and return them as stored."""
-        if self.store is None:
-            raise ValueError("persisting needs a table store")
-        stored = {}
-        for name in names or GOLD_TABLES:
+    def store_gold(self) -> None:
+        """Write all gold tables."""
+        for name in GOLD_TABLES:
             df = getattr(self, name)
-            stored[name] = df if name == "sales_enriched" else self.store.overwrite(name, df)
-        return stored
-
-
-def refresh_store(spark: SparkSession, source_dir: str, settings: Settings) -> ReusableStore:
-    """Reusable tables keyed by the landed files (names, sizes, modification times),
-    the settings and the code that shapes them."""
-    root = source_dir.rstrip("/")
-    paths = [f"{root}/{name}.parquet" for name in DECLARED] + [f"{root}/{name}" for name in DECLARED]
-    key = hashlib.sha1(repr((root, input_fingerprint(spark, paths), settings, code_version())).encode())
-    return ReusableStore(spark, f"{shared_folder(spark)}/shelfwise/refresh/{key.hexdigest()[:20]}")
+            if name != "sales_enriched":
+                self.store.overwrite(name, df)
 
 
 def refresh_report(store: TableStore, names: list[str]) -> DataFrame:

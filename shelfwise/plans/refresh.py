@@ -8,45 +8,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.config import DEFAULT_SETTINGS, Settings, run_folder
+from shelfwise.config import DEFAULT_SETTINGS, Settings, tables_folder
+from shelfwise.operators import candidates as cand
+from shelfwise.operators import cleaning
+from shelfwise.operators.collaborative import similar_buyers_choices
 from shelfwise.plans.candidates import CandidatePlan
 from shelfwise.plans.medallion import GOLD_TABLES, Medallion, refresh_report
 from shelfwise.sources import bronze
 from shelfwise.sources.tables import TableStore
 
 
-def _medallion(spark: SparkSession, source_dir: str, job: str, settings: Settings = DEFAULT_SETTINGS):
-    return Medallion.with_shared_store(spark, source_dir, job, settings)
+def _tables(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore(spark, tables_folder(spark, source_dir))
 
 
 def ingest_bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy every landed customer row, unchanged, into the bronze customer table."""
-    store = TableStore(spark, run_folder(spark, "bronze"))
-    return bronze.ingest_customers(spark, source_dir, store)
+    return bronze.ingest_customers(spark, source_dir, _tables(spark, source_dir))
 
 
 def ingest_bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy every landed product revision, unchanged, into the bronze product table."""
-    store = TableStore(spark, run_folder(spark, "bronze"))
-    return bronze.ingest_products(spark, source_dir, store)
+    return bronze.ingest_products(spark, source_dir, _tables(spark, source_dir))
 
 
 def refresh_silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _medallion(spark, source_dir, "silver").silver_customers
+    return Medallion(spark, source_dir).silver_customers
 
 
 def refresh_silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _medallion(spark, source_dir, "silver").silver_products
+    return Medallion(spark, source_dir).silver_products
 
 
 def refresh_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = _medallion(spark, source_dir, "silver")
+    m = Medallion(spark, source_dir)
     return m.store.overwrite("silver_sales", m.silver_sales)
 
 
 def _gold(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        m = _medallion(spark, source_dir, "gold")
+        m = Medallion(spark, source_dir)
         if name == "sales_enriched":
             return m.sales_enriched
         return m.store.overwrite(name, getattr(m, name))
@@ -74,15 +75,15 @@ def refresh_medallion(spark: SparkSession, source_dir: str, settings: Settings =
 
     Returns one row per written table with its row count.
     """
-    root = run_folder(spark, "medallion")
-    store = TableStore(spark, root)
+    m = Medallion(spark, source_dir, settings)
+    store = m.store
     bronze.ingest_customers(spark, source_dir, store)
     bronze.ingest_products(spark, source_dir, store)
     bronze.ingest_sales_batch(spark, source_dir, store)
-    m = Medallion(spark, source_dir, store, settings)
     m.silver_customers, m.silver_products
-    store.overwrite("silver_sales", m.silver_sales)
-    m.persist_gold()
+    m.clean_events = cleaning.attach_product_names(m.clean_events, m.silver_products)
+    m.clean_events = m.silver_sales = store.overwrite("silver_sales", m.clean_events)
+    m.store_gold()
     names = (["bronze_customers", "bronze_products", "bronze_sales", "silver_customers", "silver_products",
               "silver_sales"] + GOLD_TABLES)
     return refresh_report(store, names)
@@ -91,7 +92,7 @@ def refresh_medallion(spark: SparkSession, source_dir: str, settings: Settings =
 # Candidate sources and the final candidate set.
 
 def _candidates(spark: SparkSession, source_dir: str) -> CandidatePlan:
-    return CandidatePlan(_medallion(spark, source_dir, "candidates"))
+    return CandidatePlan(Medallion(spark, source_dir))
 
 
 def active_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,10 +136,23 @@ def candidate_source_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the gold tables it needs and overwrite the candidates table.
+    """The stored candidate set, built anew when landed files have changed."""
+    return _candidates(spark, source_dir).stored
 
-    The candidate set of unchanged inputs is shared with the feature and training
-    jobs through the refresh store, so it is computed once."""
+
+def candidates_with_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every final candidate with a flag for each source that proposes it."""
+    plan = _candidates(spark, source_dir)
+    cap = plan.settings.candidate_cap
+    return cand.all_source_flags(cand.union_candidates(*plan.sources(cap)), cap)
+
+
+def candidate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which sources supply the candidates of each age group, to tune the candidate cap."""
     plan = _candidates(spark, source_dir)
-    shared = plan.m.reuse.get_or_build("candidates", plan.final)
-    return plan.m.store.overwrite("candidates", shared)
+    return cand.coverage_by_source(plan.stored, plan.m.customers_with_age_group)
+
+
+def collaborative_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The `k` products that similar buyers' purchases suggest for each customer."""
+    return similar_buyers_choices(Medallion(spark, source_dir).user_product_interactions, k)

@@ -5,41 +5,41 @@ recommendation log and its reports.
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.config import DEFAULT_SETTINGS, Settings, run_folder
+from shelfwise.config import DEFAULT_SETTINGS, Settings, tables_folder
 from shelfwise.functions.calendar import ts
 from shelfwise.functions.scoring import batch_reason, incremental_reason, rule_score
 from shelfwise.operators import model, ranking, reports
 from shelfwise.plans.medallion import Medallion
 from shelfwise.plans.training import TrainingPlan, trained_model
 from shelfwise.schemas import PAIR
-from shelfwise.sources.landing import RawTables
-from shelfwise.sources.tables import TableStore, try_read
+from shelfwise.sources.landing import RawTables, table_path
+from shelfwise.sources.tables import TableStore, table_exists
 
 log = logging.getLogger(__name__)
 
 
-def _serving(spark: SparkSession, source_dir: str, job: str, settings: Settings = DEFAULT_SETTINGS):
-    plan = TrainingPlan(spark, source_dir, job, settings)
+def _serving(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS):
+    plan = TrainingPlan(spark, source_dir, settings)
     return plan, plan.publish_serving_features()
 
 
 def serving_rule_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, feats = _serving(spark, source_dir, "serving")
+    _, feats = _serving(spark, source_dir)
     return feats.select(*PAIR, rule_score().alias("rule_score"))
 
 
 def batch_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, feats = _serving(spark, source_dir, "serving")
+    _, feats = _serving(spark, source_dir)
     return feats.select(*PAIR, batch_reason().alias("reason"))
 
 
 def incremental_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, feats = _serving(spark, source_dir, "serving")
+    _, feats = _serving(spark, source_dir)
     return feats.select(*PAIR, incremental_reason().alias("reason"))
 
 
@@ -47,7 +47,7 @@ def score_serving_features(spark: SparkSession, source_dir: str, mode: str = "pr
     """Score the serving feature table with the newest saved model and its feature order."""
     path = trained_model(spark, source_dir)
     fitted, _ = model.load_model(path)
-    _, feats = _serving(spark, source_dir, "serving")
+    _, feats = _serving(spark, source_dir)
     return model.score(fitted, feats, mode)
 
 
@@ -55,9 +55,9 @@ def batch_recommendations(spark: SparkSession, source_dir: str, settings: Settin
     """Blend model class and rule score for every serving candidate, keep each
     customer's explained top k, overwrite the batch table and export its JSON layout."""
     fitted, _ = model.load_model(trained_model(spark, source_dir, settings))
-    plan, feats = _serving(spark, source_dir, "batch", settings)
-    predictions = model.score(fitted, feats, "label")
-    nested = ranking.ranked_recommendations(feats, predictions, plan.m.product_features, batch_reason(),
+    plan, feats = _serving(spark, source_dir, settings)
+    scored = model.score(fitted, feats, "label", feats.columns)
+    nested = ranking.ranked_recommendations(scored, plan.m.product_features, batch_reason(),
                                             settings.top_k, 5)
     table = plan.store.overwrite("user_recommendations", nested.withColumn("generated_at", ts(settings.as_of)))
     export = table.select(F.col("CustomerID").alias("customer_id"),
@@ -70,6 +70,11 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return RawTables(spark, source_dir).rec_log
 
 
+def landed_log(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The landed recommendation log, or None before the first run."""
+    return _log(spark, source_dir) if table_exists(spark, table_path(source_dir, "rec_log")) else None
+
+
 def lookup(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return reports.lookup_recommendations(raw.lookup_requests, raw.rec_log, k)
@@ -77,12 +82,12 @@ def lookup(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
 
 def export_recommendations_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest stored list per customer as JSON text; created only if absent."""
-    store = TableStore(spark, run_folder(spark, "export"))
+    store = TableStore(spark, tables_folder(spark, source_dir))
     return store.create_if_absent("recommendations_json", reports.recommendations_json(_log(spark, source_dir)))
 
 
 def inference_run_start(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    start = reports.run_start(_log(spark, source_dir), settings.as_of, settings.inference_start)
+    start = reports.run_start(landed_log(spark, source_dir), settings.as_of, settings.inference_start)
     return spark.range(1).select(start.alias("run_start"))
 
 
@@ -108,8 +113,8 @@ class InferenceSegments:
 
 
 def _segments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> InferenceSegments:
-    m = Medallion.with_shared_store(spark, source_dir, "segments", settings)
-    return InferenceSegments(m, m.raw.rec_log, settings)
+    m = Medallion(spark, source_dir, settings)
+    return InferenceSegments(m, landed_log(spark, source_dir), settings)
 
 
 def new_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,26 +138,32 @@ def cold_start(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
     return ranking.cold_start_recommendations(seg.cold(), seg.m.product_features, settings.top_k)
 
 
-def run_incremental_inference(spark: SparkSession, source_dir: str, log_location: str | None = None,
-                              settings: Settings = DEFAULT_SETTINGS, plan: TrainingPlan | None = None,
-                              serving_features: DataFrame | None = None) -> DataFrame:
+RUN_LOG = "recommendation_runs"
+
+
+def appended_runs(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """All rows that incremental runs have appended, each run once; None before the first."""
+    store = TableStore(spark, tables_folder(spark, source_dir))
+    locations = [store.location(f"{RUN_LOG}/{run}") for run in store.names(RUN_LOG)]
+    return spark.read.parquet(*filter(None, locations)) if any(locations) else None
+
+
+def run_incremental_inference(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
+                              plan: TrainingPlan | None = None, serving_features: DataFrame | None = None) -> DataFrame:
     """Refresh new and recent customers, give cold customers the popular list, and
     append the stamped rows to the recommendation log. Returns the appended rows.
 
-    `log_location` is the log to read and extend; by default the landed log is copied
-    into a fresh log table of this run. A caller that already built the gold tables
-    and serving features passes them as `plan` and `serving_features`.
+    The log is the landed one, if there is one, and the runs appended here, one table
+    per run time; repeating a run replaces its rows. A caller that already built the
+    gold tables and serving features passes them as `plan` and `serving_features`.
     """
     fitted, _ = model.load_model(trained_model(spark, source_dir, settings))
     if plan is None or serving_features is None:
-        plan, feats = _serving(spark, source_dir, "inference", settings)
+        plan, feats = _serving(spark, source_dir, settings)
     else:
         feats = serving_features
-    if log_location is None:
-        log_location = plan.store.path("recommendation_log")
-        plan.store.overwrite("recommendation_log", plan.m.raw.rec_log)
-    run_log = try_read(spark, log_location)
-    seg = InferenceSegments(plan.m, run_log, settings)
+    logs = [log_rows.select("run_ts") for log_rows in (landed_log(spark, source_dir), appended_runs(spark, source_dir)) if log_rows is not None]
+    seg = InferenceSegments(plan.m, reduce(DataFrame.unionByName, logs) if logs else None, settings)
     users = seg.to_score()
     cold = seg.cold()
     counts = users.agg(F.sum("is_new").alias("new"), F.sum("is_recent").alias("recent"),
@@ -160,17 +171,12 @@ def run_incremental_inference(spark: SparkSession, source_dir: str, log_location
     log.info("incremental run at %s: new=%s recent=%s to_score=%s cold=%s", settings.as_of, counts["new"],
              counts["recent"], counts["to_score"], cold.count())
     chosen = feats.join(users.select("CustomerID"), "CustomerID", "left_semi")
-    predictions = model.score(fitted, chosen, "label")
-    active = (ranking.ranked_recommendations(chosen, predictions, plan.m.product_features, incremental_reason(),
-                                             settings.top_k, 6)
+    scored = model.score(fitted, chosen, "label", feats.columns)
+    active = (ranking.ranked_recommendations(scored, plan.m.product_features, incremental_reason(), settings.top_k, 6)
               .withColumn("recommendation_type", F.lit(ranking.HYBRID)))
     cold_rows = ranking.cold_start_recommendations(cold, plan.m.product_features, settings.top_k)
     rows = ranking.stamp_run(active.unionByName(cold_rows), settings.as_of, settings.model_version, seg.start)
-    staged = plan.store.overwrite("run_rows", rows)
-    if staged.limit(1).count() == 0:
-        return staged
-    staged.write.mode("append").parquet(log_location)
-    return spark.read.parquet(log_location).filter(F.col("run_ts") == ts(settings.as_of))
+    return plan.store.overwrite(f"{RUN_LOG}/{settings.as_of:%Y%m%dT%H%M%S}", rows)
 
 
 # Reports over the recommendation log.
@@ -188,6 +194,7 @@ daily_recommended_users = _report(reports.daily_recommended_users)
 top_recommended_products = _report(reports.top_recommended_products)
 reason_distribution = _report(reports.reason_distribution)
 latest_recommendations = _report(reports.latest_recommendations)
+report_totals = _report(reports.all_report_totals)
 latest_snapshot_rows = _report(reports.latest_snapshot_rows)
 
 
@@ -204,16 +211,11 @@ def recommendation_facets(spark: SparkSession, source_dir: str, **selections) ->
 
 
 def purchase_followup(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
-    m = Medallion.with_shared_store(spark, source_dir, "followup")
+    m = Medallion(spark, source_dir)
     return reports.purchase_followup(m.raw.rec_log, m.sales_enriched, days)
 
 
 def recommendation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue coverage and brand diversity of every logged run."""
-    m = Medallion.with_shared_store(spark, source_dir, "coverage")
+    m = Medallion(spark, source_dir)
     return reports.recommendation_coverage(m.raw.rec_log, m.silver_products)
-
-
-def log_until(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFrame:
-    """The landed log as it stood before `as_of` (for replays)."""
-    return _log(spark, source_dir).filter(F.col("run_ts") < ts(as_of))

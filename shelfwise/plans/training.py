@@ -7,7 +7,6 @@ serving features live in separate tables.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from datetime import datetime
 from functools import cached_property
@@ -15,14 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.config import DEFAULT_SETTINGS, Settings, run_folder, shared_folder
+from shelfwise.config import DEFAULT_SETTINGS, Settings, tables_folder
 from shelfwise.functions.calendar import ts
 from shelfwise.functions.scoring import rule_score
-from shelfwise.operators import evaluation, features, labels, model
+from shelfwise.operators import evaluation, features, labels, model, registry
 from shelfwise.plans.candidates import CandidatePlan
-from shelfwise.plans.medallion import Medallion, refresh_store
+from shelfwise.plans.medallion import Medallion
 from shelfwise.schemas import FEATURE_COLUMNS, PAIR
-from shelfwise.sources.tables import TableStore, create_keyed_table, table_exists, upsert
+from shelfwise.sources.landing import table_path
+from shelfwise.sources.tables import newest_complete
 
 SNAPSHOT_COLUMNS = ["snapshot_id", "snapshot_ts", "feature_cutoff", "valid_cutoff", "split"]
 
@@ -30,21 +30,16 @@ SNAPSHOT_COLUMNS = ["snapshot_id", "snapshot_ts", "feature_cutoff", "valid_cutof
 class TrainingPlan:
     """Candidates, features, labels and snapshots of one landing folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, job: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS):
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings
-        self.store = TableStore(spark, run_folder(spark, job))
-        self.m = Medallion(spark, source_dir, self.store, settings, refresh_store(spark, source_dir, settings))
-
-    def _reused(self, name: str, build) -> DataFrame:
-        if self.m.reuse is not None:
-            return self.m.reuse.get_or_build(name, build)
-        return self.store.overwrite(name, build())
+        self.m = Medallion(spark, source_dir, settings)
+        self.store = self.m.store
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return self._reused("candidates", lambda: CandidatePlan(self.m).final())
+        return CandidatePlan(self.m).stored
 
     def training_features(self, cutoff: datetime | None = None) -> DataFrame:
         s = self.settings
@@ -54,22 +49,17 @@ class TrainingPlan:
 
     @cached_property
     def stored_training_features(self) -> DataFrame:
-        return self._reused("training_features", self.training_features)
+        name = f"training_features_{self.settings.feature_cutoff:%Y%m%dT%H%M}_{self.settings.as_of:%Y%m%dT%H%M}"
+        return self.m.stored(name, self.training_features)
 
     def serving_features(self, as_of: datetime | None = None) -> DataFrame:
         s = self.settings
         return features.serving_features(self.candidates, self.m.sales_enriched, self.m.product_features,
                                          self.m.customers_with_age_group, as_of or s.as_of, s.recent_days)
 
-    def publish_serving_features(self, location: str | None = None) -> DataFrame:
-        """Create the keyed serving feature table, or upsert into an existing one."""
-        location = location or self.store.path("serving_features")
-        fresh = self.serving_features()
-        if not table_exists(self.spark, location):
-            return create_keyed_table(fresh, PAIR, location)
-        merged_location = f"{location}_{uuid.uuid4().hex}"
-        merged = upsert(self.spark.read.parquet(location), fresh, PAIR)
-        return create_keyed_table(merged, PAIR, merged_location)
+    def publish_serving_features(self) -> DataFrame:
+        """Create the keyed serving feature table, or upsert into the existing one; returns the whole table."""
+        return self.store.upsert("serving_features", self.serving_features(), PAIR)
 
     def labelled(self, cutoff: datetime | None = None) -> DataFrame:
         cutoff = cutoff or self.settings.feature_cutoff
@@ -103,19 +93,13 @@ class TrainingPlan:
 # Model registry: fitted pipelines per landing folder, newest version last.
 
 def registry_root(spark: SparkSession, source_dir: str, settings: Settings) -> str:
-    key = hashlib.sha1(f"{source_dir}|{settings.feature_cutoff}|{settings.valid_cutoff}".encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/shelfwise/models/{key}"
+    return (f"{tables_folder(spark, source_dir)}/models/"
+            f"{settings.feature_cutoff:%Y%m%dT%H%M}-{settings.valid_cutoff:%Y%m%dT%H%M}")
 
 
 def latest_model_path(spark: SparkSession, root: str) -> str | None:
-    if not table_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                      if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{s.getPath().getName()}/meta/_SUCCESS")))
-    return f"{root}/{versions[-1]}" if versions else None
+    """The model that was completely saved last."""
+    return newest_complete(spark, root, "meta/_SUCCESS")
 
 
 class TrainingRun:
@@ -139,13 +123,14 @@ class TrainingRun:
 
     @cached_property
     def validation_scores(self) -> DataFrame:
+        """Pair, label and score of every validation row, written once for all metrics."""
         fitted, _ = self.fitted
-        return model.score(fitted, self.valid_rows, "probability")
+        return self.plan.store.overwrite("validation_scores",
+                                         model.score(fitted, self.valid_rows, "probability", ["label"]))
 
     @cached_property
     def metrics(self) -> DataFrame:
-        scored = self.valid_rows.select(*PAIR, "label").join(self.validation_scores, PAIR)
-        return evaluation.quality_report(scored)
+        return evaluation.quality_report(self.validation_scores)
 
     def save(self) -> str:
         spark, s = self.plan.spark, self.plan.settings
@@ -181,7 +166,7 @@ def trained_model(spark: SparkSession, source_dir: str, settings: Settings = DEF
     path = latest_model_path(spark, registry_root(spark, source_dir, settings))
     if path:
         return path
-    run = TrainingRun(TrainingPlan(spark, source_dir, "training", settings))
+    run = TrainingRun(TrainingPlan(spark, source_dir, settings))
     run.record()
     return run.save()
 
@@ -189,35 +174,35 @@ def trained_model(spark: SparkSession, source_dir: str, settings: Settings = DEF
 # Jobs
 
 def build_training_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TrainingPlan(spark, source_dir, "features").stored_training_features
+    return TrainingPlan(spark, source_dir).stored_training_features
 
 
 def build_serving_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Serving features over all events in a keyed table (created, or upserted)."""
-    return TrainingPlan(spark, source_dir, "features").publish_serving_features()
+    return TrainingPlan(spark, source_dir).publish_serving_features()
 
 
 def refresh_recent_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert features computed at the validation cutoff, for customers active since
     the feature cutoff, into the stored features of the feature cutoff."""
-    plan = TrainingPlan(spark, source_dir, "features")
+    plan = TrainingPlan(spark, source_dir)
     s = plan.settings
-    stored = create_keyed_table(plan.training_features(s.feature_cutoff), PAIR, plan.store.path("stored"))
+    plan.store.overwrite("recent_features", plan.training_features(s.feature_cutoff))
     active = (plan.m.sales_enriched
               .filter((F.col("EventTime") >= ts(s.feature_cutoff)) & (F.col("EventTime") < ts(s.valid_cutoff)))
               .select("CustomerID").distinct())
     updates = plan.training_features(s.valid_cutoff).join(active, "CustomerID", "left_semi")
-    return create_keyed_table(upsert(stored, updates, PAIR), PAIR, plan.store.path("merged"))
+    return plan.store.upsert("recent_features", updates, PAIR)
 
 
 def positive_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = Medallion.with_shared_store(spark, source_dir, "labels")
+    m = Medallion(spark, source_dir)
     return labels.purchase_labels(m.sales_enriched, m.settings.feature_cutoff)
 
 
 def generate_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label every training feature row and overwrite the labelled-candidates table."""
-    plan = TrainingPlan(spark, source_dir, "labels")
+    plan = TrainingPlan(spark, source_dir)
     return plan.store.overwrite("labeled_candidates", plan.labelled())
 
 
@@ -226,49 +211,73 @@ def label_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TrainingPlan(spark, source_dir, "snapshots").snapshots
+    return TrainingPlan(spark, source_dir).snapshots
 
 
 def cutoffs_from_latest_event(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = Medallion.with_shared_store(spark, source_dir, "cutoffs")
+    m = Medallion(spark, source_dir)
     return labels.relative_cutoffs(m.silver_sales)
 
 
 def split_labelled_by_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    plan = TrainingPlan(spark, source_dir, "labels")
+    plan = TrainingPlan(spark, source_dir)
     labelled = plan.store.overwrite("labeled_candidates", plan.labelled())
     return labels.split_by_last_activity(labelled, plan.m.sales_enriched, plan.settings.valid_cutoff)
 
 
 def training_rows_with_positives(spark: SparkSession, source_dir: str) -> DataFrame:
-    return labels.keep_users_with_positives(TrainingPlan(spark, source_dir, "snapshots").split("train"))
+    return labels.keep_users_with_positives(TrainingPlan(spark, source_dir).split("train"))
 
 
 def positive_class_weight(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model.class_weight(TrainingPlan(spark, source_dir, "snapshots").split("train"))
+    return model.class_weight(TrainingPlan(spark, source_dir).split("train"))
 
 
 def fit_and_score_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on the training snapshot, save the model, score the validation rows."""
-    run = TrainingRun(TrainingPlan(spark, source_dir, "training"))
+    run = TrainingRun(TrainingPlan(spark, source_dir))
     run.save()
-    return run.validation_scores
+    return run.validation_scores.drop("label")
 
 
 def run_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit, evaluate, save the model and append the run record; returns the record."""
-    run = TrainingRun(TrainingPlan(spark, source_dir, "training"))
+    run = TrainingRun(TrainingPlan(spark, source_dir))
     record = run.record()
     run.save()
     return record
 
 
 def model_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TrainingRun(TrainingPlan(spark, source_dir, "training")).metrics
+    """Quality of the newest saved model on the validation rows."""
+    fitted, _ = model.load_model(trained_model(spark, source_dir))
+    plan = TrainingPlan(spark, source_dir)
+    scores = model.score(fitted, plan.split("valid"), "probability", ["label"])
+    return evaluation.quality_report(plan.store.overwrite("validation_scores", scores))
 
 
 def rule_score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recall, precision, hit rate at 10 and AUC of the rule score on validation rows."""
-    valid = TrainingPlan(spark, source_dir, "snapshots").split("valid")
+    valid = TrainingPlan(spark, source_dir).split("valid")
     scored = valid.select(*PAIR, "label", F.round(rule_score(), 9).alias("rule_score"))
     return evaluation.quality_report(scored, "rule_score")
+
+
+def snapshot_matrix(spark: SparkSession, source_dir: str, snapshot_id: str | None = None) -> DataFrame:
+    """Label and feature vector of every row of one stored snapshot, by default the latest.
+
+    Without any stored snapshot, one is built first."""
+    plan = TrainingPlan(spark, source_dir)
+    if plan.store.location("valid_snapshots") is None:
+        plan.snapshots
+    stored = plan.store.read("train_snapshots").unionByName(plan.store.read("valid_snapshots"))
+    chosen = F.lit(snapshot_id) if snapshot_id else stored.agg(
+        F.max(F.struct("snapshot_ts", "snapshot_id"))["snapshot_id"]).scalar()
+    features = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])
+    return stored.filter(F.col("snapshot_id") == chosen).select(*PAIR, "split", "label", features.alias("features"))
+
+
+def registered_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All registered model versions with their metrics, to pick the serving model."""
+    return registry.versions_with_metrics(*(spark.read.parquet(table_path(source_dir, name))
+                                            for name in ("model_registry", "model_run_items")))

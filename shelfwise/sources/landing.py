@@ -11,11 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfwise import schemas
+from shelfwise.sources.tables import table_exists
 
 DECLARED = {
     "shopper_feed": schemas.CUSTOMER_FEED,
@@ -52,8 +53,17 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet with a declared schema after checking the stored footer schema."""
-    df = spark.read.parquet(path)
+    """Read Parquet with a declared schema after checking the columns of all files.
+
+    The footers are read and merged by the executors, so one file with a renamed, added or
+    retyped column among many is enough to fail the read.
+    """
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(path)
+    except PySparkException as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error) or "Failed merging schema" in str(error):
+            raise SchemaMismatch(f"{what}: files differ in the type of a column") from error
+        raise
     check_schema(df.schema, schema, what)
     return df
 
@@ -74,6 +84,14 @@ def read_csv_landing(spark: SparkSession, folder: str, schema: T.StructType) ->
             .csv(folder))
 
 
+def landed_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where raw table `name` lies: `<name>.parquet` (a file or a folder of files) or the CSV folder `<name>`."""
+    for path in (table_path(source_dir, name), f"{source_dir.rstrip('/')}/{name}"):
+        if table_exists(spark, path):
+            return path
+    raise FileNotFoundError(f"no landed files for {name} in {source_dir}")
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read raw table `name` from a landing folder, Parquet or CSV."""
     schema = DECLARED[name]

@@ -6,9 +6,8 @@ a table and reading it back is also how long plans cut their lineage.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,12 @@ class DuplicateKeyError(ValueError):
 
 
 class TableStore:
-    """Named Parquet tables under one root folder."""
+    """Named Parquet tables under one root folder, kept from run to run.
+
+    An overwritten table gets a new version beside the earlier ones and readers take the
+    newest complete one, so a table can be rebuilt from its own rows, and a failed write
+    leaves the table as it was. Appended tables are plain folders that only grow.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,15 +31,35 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        return table_exists(self.spark, self.path(name))
+    def _versions(self, name: str) -> list[tuple[int, str]]:
+        fs, base = _fs(self.spark, self.path(name))
+        if not fs.exists(base):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(base)]
+        return sorted((int(n.removeprefix("version-")), f"{self.path(name)}/{n}") for n in names if n.startswith("version-"))
+
+    def names(self, folder: str) -> list[str]:
+        """The tables within a folder of tables."""
+        fs, base = _fs(self.spark, self.path(folder))
+        return sorted(s.getPath().getName() for s in fs.listStatus(base)) if fs.exists(base) else []
+
+    def location(self, name: str) -> str | None:
+        """Folder of the newest complete version, or of the appended table; None without either."""
+        versions = self._versions(name)
+        for _, path in reversed(versions):
+            if table_exists(self.spark, f"{path}/_SUCCESS"):
+                return path
+        return self.path(name) if not versions and table_exists(self.spark, self.path(name)) else None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.location(name) or self.path(name))
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table with `df` and return the stored rows."""
-        return write_overwrite(df, self.path(name), partition_by)
+        number = max([n for n, _ in self._versions(name)], default=0) + 1
+        path = f"{self.path(name)}/version-{number:06d}"
+        df.write.mode("error").parquet(path)
+        return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add `df` to the table (created on first use) and return the whole table."""
@@ -43,40 +67,20 @@ class TableStore:
 
     def create_if_absent(self, name: str, df: DataFrame) -> DataFrame:
         """Write `df` only when the table does not exist yet; return the stored table."""
-        df.write.mode("ignore").parquet(self.path(name))
-        return self.read(name)
-
+        return self.read(name) if self.location(name) else self.overwrite(name, df)
 
-class ReusableStore:
-    """Tables written once per key and reused by later jobs with the same inputs.
+    def upsert(self, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
+        """Create the keyed table, or replace its rows whose key is in `df` and add the new keys."""
+        _require_keys(df, keys, name)
+        return self.overwrite(name, upsert(self.read(name), df, keys) if self.location(name) else df)
 
-    Each build writes to its own fresh folder `<root>/<name>/<build id>`; a table is
-    complete when its `_SUCCESS` marker exists. Readers take the first complete
-    build, so concurrent builders never overwrite each other's files.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _complete(self, name: str) -> str | None:
-        fs, base = _fs(self.spark, f"{self.root}/{name}")
-        if not fs.exists(base):
-            return None
-        jvm = self.spark.sparkContext._jvm
-        builds = sorted(status.getPath().toString() for status in fs.listStatus(base) if status.isDirectory())
-        for build in builds:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{build}/_SUCCESS")):
-                return build
-        return None
-
-    def get_or_build(self, name: str, build) -> DataFrame:
-        """The stored table `name`, building it with `build()` if no complete copy exists."""
-        done = self._complete(name)
-        if done is None:
-            done = f"{self.root}/{name}/{uuid.uuid4().hex}"
-            build().write.mode("error").parquet(done)
-        return self.spark.read.parquet(done)
+    def refreshed(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+        """The table, built anew if any of the input files or folders changed after it was written."""
+        stored = self.location(name)
+        changed = [_modified(self.spark, path) for path in inputs]
+        if stored and all(changed) and _modified(self.spark, f"{stored}/_SUCCESS") > max(changed, default=0):
+            return self.spark.read.parquet(stored)
+        return self.overwrite(name, build())
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,44 +89,31 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
-    """(file, size, modification time) of every file under `paths` that exist."""
-    entries = []
-    for path in paths:
-        fs, hadoop_path = _fs(spark, path)
-        if not fs.exists(hadoop_path):
-            continue
-        files = fs.listFiles(hadoop_path, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(entries)
+def _modified(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds; 0 where the file system does not tell."""
+    fs, hadoop_path = _fs(spark, path)
+    return fs.getFileStatus(hadoop_path).getModificationTime()
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` holds a readable table (works on any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when `path` exists (on any Hadoop file system)."""
+    fs, hadoop_path = _fs(spark, path)
     return fs.exists(hadoop_path)
 
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Full scan of a stored table."""
-    return spark.read.parquet(location)
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs(spark, path)
+    return fs.getFileStatus(hadoop_path).isFile()
 
 
-def table_row_count(spark: SparkSession, location: str) -> int:
-    """Row count of a stored table (answered from Parquet footers)."""
-    return read_table(spark, location).count()
-
-
-def write_overwrite(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    return df.sparkSession.read.parquet(location)
+def newest_complete(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """The folder in `root` whose `marker` file was written last; None without any."""
+    fs, base = _fs(spark, root)
+    if not fs.exists(base):
+        return None
+    folders = [f"{root}/{status.getPath().getName()}" for status in fs.listStatus(base)]
+    done = [folder for folder in folders if table_exists(spark, f"{folder}/{marker}")]
+    return max(done, key=lambda folder: (_modified(spark, f"{folder}/{marker}"), folder), default=None)
 
 
 def write_append(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -142,11 +133,14 @@ def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter(null_key | (F.col("rows") > 1)))
 
 
+def _require_keys(df: DataFrame, keys: list[str], name: str) -> None:
+    if key_violations(df, keys).limit(1).count():
+        raise DuplicateKeyError(f"null or repeated key {keys} in the rows for {name}")
+
+
 def create_keyed_table(df: DataFrame, keys: list[str], location: str) -> DataFrame:
     """First write of a keyed table: refuses null or repeated keys and existing data."""
-    bad = key_violations(df, keys).limit(1).count()
-    if bad:
-        raise DuplicateKeyError(f"null or repeated key {keys} in the rows for {location}")
+    _require_keys(df, keys, location)
     df.write.mode("error").parquet(location)
     return df.sparkSession.read.parquet(location)
 
@@ -159,27 +153,3 @@ def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame
     """
     kept = current.join(updates.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(updates.select(*current.columns))
-
-
-def upsert_table(spark: SparkSession, updates: DataFrame, keys: list[str], location: str,
-                 new_location: str) -> DataFrame:
-    """Upsert into a stored keyed table, writing the merged version to `new_location`.
-
-    Parquet cannot be overwritten while it is being read, so the merged table goes to
-    a new folder; the caller then points readers at it.
-    """
-    if not table_exists(spark, location):
-        return create_keyed_table(updates, keys, new_location)
-    bad = key_violations(updates, keys).limit(1).count()
-    if bad:
-        raise DuplicateKeyError(f"null or repeated key {keys} in the updates for {location}")
-    merged = upsert(spark.read.parquet(location), updates, keys)
-    merged.write.mode("error").parquet(new_location)
-    return spark.read.parquet(new_location)
-
-
-def try_read(spark: SparkSession, location: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException:
-        return None

@@ -45,9 +45,9 @@ def _complete_to_table(result: DataFrame, table: str, checkpoint: str):
 
 
 def run_interaction_trends(spark: SparkSession, landing_dir: str, state_dir: str,
-                           file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                           fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available landed files and return the current daily trends."""
-    events = landed_sales_stream(spark, landing_dir, file_pattern, max_files_per_trigger=max_files_per_trigger)
+    events = landed_sales_stream(spark, landing_dir, fmt, max_files_per_trigger)
     queries = [
         _complete_to_table(event_counts(events), f"{state_dir}/events", f"{state_dir}/_checkpoint_events"),
         _complete_to_table(customer_counts(events), f"{state_dir}/customers", f"{state_dir}/_checkpoint_customers"),

@@ -400,29 +400,32 @@ def test_daily_counts_with_date_range_and_monthly_sum(spark):
     assert sorted(map(tuple, monthly.collect())) == [(date(2026, 1, 1), 3), (date(2026, 2, 1), 1)]
 
 
-def test_reusable_tables_build_once_per_input_key(spark, scratch):
-    import os
-    from shelfwise.config import DEFAULT_SETTINGS
-    from shelfwise.plans.medallion import refresh_store
-    from shelfwise.sources.tables import ReusableStore
-    calls = []
-
-    def build():
-        calls.append(1)
-        return spark.createDataFrame([(1,)], "x int")
-
-    store = ReusableStore(spark, f"{scratch}/reuse")
-    assert store.get_or_build("t", build).count() == 1
-    assert store.get_or_build("t", build).count() == 1
-    assert len(calls) == 1
-    landing = f"{scratch}/landing"
-    os.makedirs(landing)
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{landing}/shopper_feed.parquet")
-    first = refresh_store(spark, landing, DEFAULT_SETTINGS).root
-    assert refresh_store(spark, landing, DEFAULT_SETTINGS).root == first
-    spark.createDataFrame([(2,)], "x int").write.mode("append").parquet(f"{landing}/shopper_feed.parquet")
-    assert refresh_store(spark, landing, DEFAULT_SETTINGS).root != first
-    assert refresh_store(spark, landing, DEFAULT_SETTINGS.with_(as_of=T(2026, 2, 1))).root != first
+def test_stored_tables_are_rebuilt_when_an_input_changes(spark, scratch):
+    import time
+    from shelfwise.sources.tables import TableStore
+    landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/tables")
+    frame = spark.createDataFrame([(1,)], "x int").coalesce(1)
+    frame.write.parquet(landing)
+    time.sleep(0.05)
+
+    def table():
+        return store.refreshed("t", [landing], lambda: spark.read.parquet(landing)).count()
+
+    assert table() == table() == 1 and len(store._versions("t")) == 1
+    time.sleep(0.05)
+    frame.write.mode("append").parquet(landing)
+    time.sleep(0.05)
+    assert table() == 2 and len(store._versions("t")) == 2
+
+
+def test_three_upserts_keep_all_keys(spark, scratch):
+    from shelfwise.sources.tables import TableStore
+    for key in ("a", "b", "c"):
+        store = TableStore(spark, scratch)
+        stored = store.upsert("t", spark.createDataFrame([(key, 1)], "k string, v int"), ["k"])
+    assert sorted(r["k"] for r in stored.collect()) == ["a", "b", "c"]
+    with pytest.raises(DuplicateKeyError):
+        store.upsert("t", spark.createDataFrame([("d", 1), ("d", 2)], "k string, v int"), ["k"])
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])
