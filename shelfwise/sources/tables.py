@@ -75,12 +75,13 @@ class TableStore:
         return self.overwrite(name, upsert(self.read(name), df, keys) if self.location(name) else df)
 
     def refreshed(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """The table, built anew if any of the input files or folders changed after it was written."""
-        stored = self.location(name)
-        changed = [_modified(self.spark, path) for path in inputs]
-        if stored and all(changed) and _modified(self.spark, f"{stored}/_SUCCESS") > max(changed, default=0):
+        """The table, built anew if its input files or folders have changed in size or since it was written."""
+        states = [_size_and_time(self.spark, path) for path in inputs]
+        table = f"{name}/from-{sum(size for size, _ in states)}-bytes"
+        stored = self.location(table)
+        if stored and _size_and_time(self.spark, f"{stored}/_SUCCESS")[1] > max((time for _, time in states), default=0):
             return self.spark.read.parquet(stored)
-        return self.overwrite(name, build())
+        return self.overwrite(table, build())
 
 
 def _fs(spark: SparkSession, path: str):
@@ -89,10 +90,10 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _modified(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds; 0 where the file system does not tell."""
+def _size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes in a file or folder, and when it last changed in milliseconds (0 where the file system does not tell)."""
     fs, hadoop_path = _fs(spark, path)
-    return fs.getFileStatus(hadoop_path).getModificationTime()
+    return fs.getContentSummary(hadoop_path).getLength(), fs.getFileStatus(hadoop_path).getModificationTime()
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -113,7 +114,7 @@ def newest_complete(spark: SparkSession, root: str, marker: str = "_SUCCESS") ->
         return None
     folders = [f"{root}/{status.getPath().getName()}" for status in fs.listStatus(base)]
     done = [folder for folder in folders if table_exists(spark, f"{folder}/{marker}")]
-    return max(done, key=lambda folder: (_modified(spark, f"{folder}/{marker}"), folder), default=None)
+    return max(done, key=lambda folder: (_size_and_time(spark, f"{folder}/{marker}")[1], folder), default=None)
 
 
 def write_append(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -408,14 +408,15 @@ def test_stored_tables_are_rebuilt_when_an_input_changes(spark, scratch):
     frame.write.parquet(landing)
     time.sleep(0.05)
 
+    builds = []
+
     def table():
-        return store.refreshed("t", [landing], lambda: spark.read.parquet(landing)).count()
+        return store.refreshed("t", [landing], lambda: builds.append(1) or spark.read.parquet(landing)).count()
 
-    assert table() == table() == 1 and len(store._versions("t")) == 1
+    assert table() == table() == 1 and len(builds) == 1
     time.sleep(0.05)
     frame.write.mode("append").parquet(landing)
-    time.sleep(0.05)
-    assert table() == 2 and len(store._versions("t")) == 2
+    assert table() == table() == 2 and len(builds) == 2
 
 
 def test_three_upserts_keep_all_keys(spark, scratch):
