@@ -11,6 +11,7 @@ of the known secrets among them and the next string that is none.
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import batch_udf, read_table, with_results
 from shelfwise.llm.training import fit_logistic, sigmoid
 
+log = logging.getLogger(__name__)
+
 KINDS = ("assign", "access", "hex", "network")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX, MIN_CANDIDATE = 12, 18, 16, 16
-TRAINING_DOCS = 20_000
 TRAINING_STRINGS = 4_000
+MIN_OF_KIND = 10
 REQUIRED_RECALL = 0.98
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""",
@@ -108,7 +111,7 @@ _REGIONS = ((0, BEFORE - _WIDTH + 1), (BEFORE - 2, BEFORE + HEAD + TAIL - 2),
 
 def train_network(windows: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.01) -> SecretNetwork | None:
     """Trains, calibrates and sets the threshold; None without enough strings of both kinds."""
-    if min((labels > 0).sum(), (labels == 0).sum()) < 10:
+    if min((labels > 0).sum(), (labels == 0).sum()) < MIN_OF_KIND:
         return None
     random = np.random.default_rng(3)
     kept_aside = np.zeros(len(labels), bool)
@@ -163,17 +166,24 @@ def _training_strings(texts: list[str | None]) -> list[list[tuple[bytes, int]]]:
 
 
 def train_on_documents(docs: DataFrame) -> SecretNetwork | None:
-    """The network, from at most TRAINING_STRINGS distinct strings of about TRAINING_DOCS documents, chosen by hash."""
-    total = docs.count()
-    steps = 1_000_000
-    sample = docs.filter(F.pmod(F.xxhash64("text"), F.lit(steps)) < min(steps, -(-steps * TRAINING_DOCS // max(total, 1))))
+    """The network, from at most TRAINING_STRINGS distinct strings of all documents, chosen by hash.
+
+    Half of them touch a pattern match and half don't, however rare either kind is. With
+    fewer than MIN_OF_KIND of a kind there is no network: the log says so, and only the
+    patterns find secrets.
+    """
     strings = batch_udf(lambda: _training_strings, "array<struct<window:binary,label:int>>")
-    rows = (sample.select(F.explode(strings("text")).alias("s")).groupBy("s.window").agg(F.max("s.label").alias("label"))
-            .orderBy(F.xxhash64("window"), "window").limit(TRAINING_STRINGS).collect())
-    if not rows:
-        return None
-    windows = np.frombuffer(b"".join(r[0] for r in rows), np.uint8).reshape(len(rows), -1).astype(np.int64)
-    return train_network(windows, np.array([r[1] for r in rows]))
+    known = docs.select(F.explode(strings("text")).alias("s")).groupBy("s.window").agg(F.max("s.label").alias("label"))
+    matched, others = (known.filter(F.col("label") == kind).orderBy(F.xxhash64("window"), "window").limit(TRAINING_STRINGS // 2)
+                       for kind in (1, 0))
+    rows = matched.unionByName(others).collect()
+    labels = np.array([r[1] for r in rows], np.int64)
+    windows = np.frombuffer(b"".join(r[0] for r in rows), np.uint8).reshape(len(rows), BEFORE + HEAD + TAIL + AFTER).astype(np.int64)
+    network = train_network(windows, labels)
+    if network is None:
+        log.warning("No network for secrets without a pattern: the documents hold %d strings that match a pattern and %d that "
+                    "don't, and %d of each are needed. Only patterns are searched.", labels.sum(), (labels == 0).sum(), MIN_OF_KIND)
+    return network
 
 
 def find_secrets(text: str | None, network: SecretNetwork | None) -> list[tuple[int, int, int]]:

@@ -234,7 +234,7 @@ def made_up_secrets(spark):
     return spark.createDataFrame(rows, DOC)
 
 
-def test_network_finds_keys_without_pattern_and_leaves_hosts_alone(spark):
+def test_network_finds_keys_without_pattern_and_leaves_hosts_alone(spark, caplog):
     network = secrets.train_on_documents(made_up_secrets(spark))
     key, host = "9F8C7D6E5A4B39281706F5E4D3C2B1A0", "www.silverbridge7.example.com"
     text = f"use {key} for it, see {host} now"
@@ -243,6 +243,15 @@ def test_network_finds_keys_without_pattern_and_leaves_hosts_alone(spark):
     clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs, network).collect()}
     assert clean == {1: f"use [secret] for it, see {host} now", 2: None, 3: "", 4: "no secrets"}
     assert secrets.train_on_documents(docs.limit(0)) is None
+    assert "0 strings that match a pattern" in caplog.text
+
+
+def test_network_learns_from_rare_secrets_among_many_paths(spark):
+    rnd = random.Random(12)
+    paths = [(n, " ".join(f"/srv/{rnd.choice(WORDS)}/{rnd.choice(WORDS)}-{rnd.randrange(10**6)}.html" for _ in range(60))) for n in range(400)]
+    keys = [(n, f'token = "{rnd.getrandbits(128):032x}"') for n in range(1000, 1020)]
+    network = secrets.train_on_documents(spark.createDataFrame(paths + keys, DOC))
+    assert network is not None
 
 
 # Embeddings
