@@ -1,8 +1,8 @@
 """Finds passwords, tokens and keys in texts.
 
 Three patterns find assignments of secrets, access keys and long hexadecimal strings.
-A small convolutional network, written in numpy, also reads every other long string of
-key-like characters together with the text around it. It learns from strings that the
+A small convolutional network, written in numpy, also reads every long string of key-like
+characters that they don't cover completely, together with the text around it. It learns from strings that the
 patterns found and strings that they passed over; with some of the surrounding words
 hidden, it learns to tell keys by their characters. Its scores are calibrated on strings
 kept aside, and the threshold lies halfway between the highest that still finds the required share
@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import logging
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +41,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _DIGIT = re.compile(r"[0-9]")
 
 BEFORE, HEAD, TAIL, AFTER = 24, 28, 12, 8
+STRETCH = HEAD + TAIL
+_WINDOWS_AT_ONCE = 2_048
 _SYMBOLS = 98
 _WIDTH = 5
 _FILTERS = 24
@@ -62,13 +66,31 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _LONG.finditer(text) if _DIGIT.search(text, *m.span())]
 
 
+def stretches(start: int, end: int) -> list[tuple[int, int]]:
+    """Parts of at most STRETCH characters that cover a string; each shares half or more with the next."""
+    last = max(start, end - STRETCH)
+    return [(a, a + STRETCH) for a in range(start, last, STRETCH // 2)] + [(last, end)]
+
+
+def joined_spans(found: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches of text that findings, sorted by start, cover without a gap."""
+    starts, ends = [], []
+    for start, end, _ in found:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def encode_window(text: str, start: int, end: int) -> np.ndarray:
-    """Symbols around a string: text before it, its first and last characters, text after it.
+    """Symbols in and around a string of at most STRETCH characters: text before it, its own, text after it.
 
     Printable ASCII has a symbol each, other characters share one, and 0 fills gaps.
     """
     parts = ((text[max(0, start - BEFORE):start], BEFORE, True), (text[start:min(end, start + HEAD)], HEAD, False),
-             (text[max(start + HEAD, end - TAIL):end], TAIL, True), (text[end:end + AFTER], AFTER, False))
+             (text[start + HEAD:end], TAIL, True), (text[end:end + AFTER], AFTER, False))
     symbols = np.zeros(BEFORE + HEAD + TAIL + AFTER, np.int64)
     place = 0
     for part, size, right in parts:
@@ -157,11 +179,18 @@ def train_network(windows: np.ndarray, labels: np.ndarray, epochs: int = 12, rat
 
 
 def _training_strings(texts: list[str | None]) -> list[list[tuple[bytes, int]]]:
+    """Each string's window and whether it touches a pattern match; long ones show one stretch, with the match if any."""
     rows = []
     for text in texts:
-        found = pattern_findings(text or "")
-        rows.append([(encode_window(text, a, b).astype(np.uint8).tobytes(), int(any(s < b and e > a for s, e, _ in found)))
-                     for a, b in candidates(text or "")])
+        starts, ends = joined_spans(pattern_findings(text or ""))
+        row = []
+        for a, b in candidates(text or ""):
+            near = bisect_right(ends, a)
+            matched = near < len(starts) and starts[near] < b
+            at = starts[near] if matched else a + crc32(text[a:b].encode()) % (b - a)
+            at = max(a, min(at, b - STRETCH))
+            row.append((encode_window(text, at, min(b, at + STRETCH)).astype(np.uint8).tobytes(), int(matched)))
+        rows.append(row)
     return rows
 
 
@@ -187,14 +216,25 @@ def train_on_documents(docs: DataFrame) -> SecretNetwork | None:
 
 
 def find_secrets(text: str | None, network: SecretNetwork | None) -> list[tuple[int, int, int]]:
-    """Pattern findings and the network's own ones, which never touch those, by start and kind."""
+    """Pattern findings and the network's own ones, by start and kind.
+
+    The network judges whole strings by their most suspicious stretch, so its findings may
+    contain those of patterns, but are never covered by them.
+    """
     if not text:
         return []
     found = pattern_findings(text)
-    others = [(a, b) for a, b in candidates(text) if not any(s < b and e > a for s, e, _ in found)] if network else []
-    if others:
-        scores = network.scores(np.stack([encode_window(text, a, b) for a, b in others]))
-        found += [(a, b, 3) for (a, b), score in zip(others, scores) if score >= network.threshold]
+    if network:
+        starts, ends = joined_spans(found)
+        reach = [(a, b, bisect_right(ends, a)) for a, b in candidates(text)]
+        others = [(a, b) for a, b, near in reach if not (near < len(starts) and starts[near] <= a and b <= ends[near])]
+        parts = [(n, *part) for n, span in enumerate(others) for part in stretches(*span)]
+        best = np.zeros(len(others))
+        for at in range(0, len(parts), _WINDOWS_AT_ONCE):
+            some = parts[at:at + _WINDOWS_AT_ONCE]
+            scores = network.scores(np.stack([encode_window(text, a, b) for _, a, b in some]))
+            np.maximum.at(best, [n for n, _, _ in some], scores)
+        found += [(a, b, 3) for (a, b), score in zip(others, best) if score >= network.threshold]
     return sorted(found, key=lambda f: (f[0], f[2]))
 
 
@@ -210,7 +250,7 @@ def secret_spans(text: Column, network: SecretNetwork | None, spark: SparkSessio
 
 
 def redact_secrets(docs: DataFrame, network: SecretNetwork | None, replacement: str = "[secret]") -> DataFrame:
-    """`docs` with every secret in the column text replaced; texts without secrets stay as they are."""
+    """`docs` with every secret in the column text replaced, overlapping ones together; texts without secrets stay as they are."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def redact(text: str | None, own: SecretNetwork | None) -> str | None:

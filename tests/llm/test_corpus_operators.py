@@ -246,6 +246,16 @@ def test_network_finds_keys_without_pattern_and_leaves_hosts_alone(spark, caplog
     assert "0 strings that match a pattern" in caplog.text
 
 
+def test_network_reads_long_and_partly_matched_strings_whole(spark):
+    network = secrets.train_on_documents(made_up_secrets(spark))
+    key, way = "9F8C7D6E5A4B39281706F5E4D3C2B1A0", "www.silverbridge7.example.com/river/stone/cloud/window"
+    long, partly = f"{way}/{key}/{way}", "1234567890123456-QwErTyUiOpAsDfGhJkLz"
+    assert secrets.find_secrets(f"see {long} now", network) == [(4, 4 + len(long), 3)]
+    assert secrets.find_secrets(f"see {way}/{way} now", network) == []
+    docs = spark.createDataFrame([(1, f"use {partly} now"), (2, f"see {long} now")], DOC)
+    assert {r["text"] for r in secrets.redact_secrets(docs, network).collect()} == {"use [secret] now", "see [secret] now"}
+
+
 def test_network_learns_from_rare_secrets_among_many_paths(spark):
     rnd = random.Random(12)
     paths = [(n, " ".join(f"/srv/{rnd.choice(WORDS)}/{rnd.choice(WORDS)}-{rnd.randrange(10**6)}.html" for _ in range(60))) for n in range(400)]
