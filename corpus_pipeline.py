@@ -30,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    checked = contamination.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents without ten words in a row of the benchmark, or a shorter question with its answer."""
+    benchmark = contamination.telling_items(read_table(spark, sf_dir, "benchmark"))
+    checked = contamination.find_benchmark_passages(docs, benchmark)
     return checked.filter(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 

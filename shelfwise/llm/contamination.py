@@ -24,6 +24,10 @@ MAX_AUTOMATON_CHARS = 20_000_000
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_QUESTION = r"(?s)^(.*[?\uFF1F\u061F])(.*)$"
+_ANSWER_LABELS = ("", "a", "answer")
+
 _RESULT = ("struct<n_words:bigint,hits:array<struct<first:bigint,last:bigint,start:bigint,end:bigint>>,"
            "items:array<string>>")
 
@@ -149,6 +153,26 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column:
     return with_results(scanned, result, ["n_words", "passages", "n_hit", "items", "contaminated"]).drop(*columns)
 
 
+def telling_items(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """(item_id, text) of the benchmark texts whose windows show that a document repeats the benchmark.
+
+    Texts of `window_words` words and more stay as they are. Shorter ones, such as `yes`, occur
+    anywhere; they count only as a question with its answer behind it, with or without a
+    label such as `Answer:`. Both are taken from one text or from two of the same item.
+    """
+    texts = benchmark.select("item_id", "text", F.regexp_count("text", F.lit(_WORD)).alias("words"))
+    short = texts.filter(F.col("words").between(1, window_words - 1)).select(
+        "item_id", "text", F.regexp_extract("text", _QUESTION, 1).alias("question"), F.regexp_extract("text", _QUESTION, 2).alias("answer"))
+    asked, has_word = short.filter(F.col("question").rlike(_WORD)), F.col("answer").rlike(_WORD)
+    replies = short.filter(F.col("question") == "").select("item_id", F.col("text").alias("answer"))
+    pairs = asked.filter(has_word).select("item_id", "question", "answer").unionByName(
+        asked.filter(~has_word).select("item_id", "question").join(replies, "item_id"))
+    labels = F.explode(F.array(*[F.lit(label) for label in _ANSWER_LABELS])).alias("label")
+    answered = pairs.select("item_id", "question", "answer", labels).select(
+        "item_id", F.concat_ws(" ", "question", "label", "answer").alias("text"))
+    return texts.filter(F.col("words") >= window_words).select("item_id", "text").unionByName(answered)
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, over whole texts."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm import (bpe, components, contamination, jaccard, language, neighbours, quality, repeats, secrets,
                            sharding, toxicity, training)
 
@@ -336,6 +337,16 @@ def test_large_benchmarks_are_scanned_in_parts(spark, monkeypatch):
     assert sorted(split.select(columns).collect()) == sorted(whole.select(columns).collect())
 
 
+def test_short_answers_alone_do_not_reject_documents(spark, scratch):
+    items = [(1, "yes"), (2, "Paris"), (3, "Capital of Peru? Lima"), (4, "Who painted it?"), (4, "Goya"), (5, prose(1, 25)), (6, None), (None, "...")]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["yes, Paris is large", "Lima is the capital of Peru", "Who painted it? Nobody knows, not even Goya", None, "",
+             "x capital of peru - LIMA x", "Q: Who painted it? Answer: Goya.", f"x {' '.join(prose(1, 25).split()[3:13])} y"]
+    docs = spark.createDataFrame([(n, t, "en", "web", 0) for n, t in enumerate(texts)], DOC + ", lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 1, 2, 3, 4]
+
+
 # Near duplicates
 
 def test_near_duplicate_groups_equal_all_pairs(spark):
