@@ -60,8 +60,14 @@ class CandidatePlan:
 
     @cached_property
     def stored(self) -> DataFrame:
-        """The final set of the settings' date and cap, kept with the landing folder's tables."""
-        return self.m.stored(f"candidates_{self.settings.as_of:%Y%m%dT%H%M}_{self.settings.candidate_cap}", self.final)
+        """The final set, kept with the landing folder's tables."""
+        return self.m.stored(f"candidates_{self.settings_key}", self.final)
+
+    @property
+    def settings_key(self) -> str:
+        """The settings that shape the final set, for the names of tables."""
+        s = self.settings
+        return f"{s.as_of:%Y%m%dT%H%M%S%f}_{s.trending_days}_{s.top_list_size}_{s.candidate_cap}"
 
     def union_counts(self) -> DataFrame:
         """Rows and distinct pairs per source in the uncapped bag union.

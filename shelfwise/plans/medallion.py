@@ -1,8 +1,9 @@
 """The bronze -> silver -> gold chain over one landing folder.
 
 `Medallion` exposes every table as a DataFrame. The silver dimensions and the enriched
-event fact are stored under the landing folder's own tables and built anew only when
-the files they come from have changed; the other tables are plans on top of them.
+event fact are stored under the landing folder's own tables. Refresh jobs always build them
+anew, other jobs only when the files they come from have changed; the other tables are
+plans on top of them.
 """
 
 from __future__ import annotations
@@ -26,16 +27,27 @@ GOLD_TABLES = ["customers_with_age_group", "sales_enriched", "user_product_inter
 class Medallion:
     """Silver and gold tables of one landing folder, and the store that keeps its tables."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
+                 rebuild: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.raw = RawTables(spark, source_dir)
         self.store = TableStore(spark, tables_folder(spark, source_dir))
         self.settings = settings
+        self.rebuild = rebuild
+        self.replaced_feeds: set[str] = set()
+
+    def replace_feed(self, feed: str, rows: DataFrame) -> None:
+        """Read `rows` instead of the landed files of `feed`."""
+        self.raw.__dict__[feed] = rows
+        self.replaced_feeds.add(feed)
 
     def stored(self, name: str, build, feeds: tuple[str, ...] = ("shopper_feed", "catalog_feed", "shop_events")) -> DataFrame:
-        """The stored table `name`, built by `build` if one of the landed `feeds` is newer."""
-        return self.store.refreshed(name, [landed_path(self.spark, self.source_dir, feed) for feed in feeds], build)
+        """The stored table `name`, built by `build` in refresh jobs and whenever one of the landed `feeds` has changed."""
+        if self.replaced_feeds.intersection(feeds):
+            return self.store.overwrite(name, build())
+        keep = self.store.rebuilt if self.rebuild else self.store.refreshed
+        return keep(name, [landed_path(self.spark, self.source_dir, feed) for feed in feeds], build)
 
     # silver
     @cached_property

@@ -33,11 +33,11 @@ def ingest_bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Medallion(spark, source_dir).silver_customers
+    return Medallion(spark, source_dir, rebuild=True).silver_customers
 
 
 def refresh_silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Medallion(spark, source_dir).silver_products
+    return Medallion(spark, source_dir, rebuild=True).silver_products
 
 
 def refresh_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def refresh_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _gold(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        m = Medallion(spark, source_dir)
+        m = Medallion(spark, source_dir, rebuild=name == "sales_enriched")
         if name == "sales_enriched":
             return m.sales_enriched
         return m.store.overwrite(name, getattr(m, name))
@@ -75,7 +75,7 @@ def refresh_medallion(spark: SparkSession, source_dir: str, settings: Settings =
 
     Returns one row per written table with its row count.
     """
-    m = Medallion(spark, source_dir, settings)
+    m = Medallion(spark, source_dir, settings, rebuild=True)
     store = m.store
     bronze.ingest_customers(spark, source_dir, store)
     bronze.ingest_products(spark, source_dir, store)
@@ -136,8 +136,8 @@ def candidate_source_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored candidate set, built anew when landed files have changed."""
-    return _candidates(spark, source_dir).stored
+    """Build the candidate set and the tables it reads, and overwrite the stored ones."""
+    return CandidatePlan(Medallion(spark, source_dir, rebuild=True)).stored
 
 
 def candidates_with_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ SNAPSHOT_COLUMNS = ["snapshot_id", "snapshot_ts", "feature_cutoff", "valid_cutof
 class TrainingPlan:
     """Candidates, features, labels and snapshots of one landing folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
+                 rebuild: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings
-        self.m = Medallion(spark, source_dir, settings)
+        self.m = Medallion(spark, source_dir, settings, rebuild)
         self.store = self.m.store
 
     @cached_property
@@ -49,7 +50,8 @@ class TrainingPlan:
 
     @cached_property
     def stored_training_features(self) -> DataFrame:
-        name = f"training_features_{self.settings.feature_cutoff:%Y%m%dT%H%M}_{self.settings.as_of:%Y%m%dT%H%M}"
+        s = self.settings
+        name = f"training_features_{s.feature_cutoff:%Y%m%dT%H%M%S%f}_{s.recent_days}_{CandidatePlan(self.m).settings_key}"
         return self.m.stored(name, self.training_features)
 
     def serving_features(self, as_of: datetime | None = None) -> DataFrame:
@@ -174,7 +176,8 @@ def trained_model(spark: SparkSession, source_dir: str, settings: Settings = DEF
 # Jobs
 
 def build_training_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TrainingPlan(spark, source_dir).stored_training_features
+    """Build the training features and the tables they read, and overwrite the stored ones."""
+    return TrainingPlan(spark, source_dir, rebuild=True).stored_training_features
 
 
 def build_serving_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:

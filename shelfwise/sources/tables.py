@@ -54,11 +54,14 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name) or self.path(name))
 
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table with `df` and return the stored rows."""
+    def overwrite(self, name: str, df: DataFrame, state: str | None = None) -> DataFrame:
+        """Replace the table with `df`, note the `state` of its inputs if given, and return the stored rows."""
         number = max([n for n, _ in self._versions(name)], default=0) + 1
         path = f"{self.path(name)}/version-{number:06d}"
         df.write.mode("error").parquet(path)
+        if state:
+            fs, note = _fs(self.spark, f"{path}/_built-from-{state}")
+            fs.create(note).close()
         return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -74,14 +77,20 @@ class TableStore:
         _require_keys(df, keys, name)
         return self.overwrite(name, upsert(self.read(name), df, keys) if self.location(name) else df)
 
+    def rebuilt(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+        """Build and overwrite the table, noting which state of the input files or folders it comes from."""
+        state = _state(self.spark, inputs)
+        return self.overwrite(name, build(), state)
+
     def refreshed(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """The table, built anew if its input files or folders have changed in size or since it was written."""
-        states = [_size_and_time(self.spark, path) for path in inputs]
-        table = f"{name}/from-{sum(size for size, _ in states)}-bytes"
-        stored = self.location(table)
-        if stored and _size_and_time(self.spark, f"{stored}/_SUCCESS")[1] > max((time for _, time in states), default=0):
+        """The table, built anew unless every input file has the path, size and time it had for the stored rows.
+
+        Where the file system tells no times, the table is always built anew.
+        """
+        stored, state = self.location(name), _state(self.spark, inputs)
+        if stored and state and table_exists(self.spark, f"{stored}/_built-from-{state}"):
             return self.spark.read.parquet(stored)
-        return self.overwrite(table, build())
+        return self.rebuilt(name, inputs, build)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -90,10 +99,19 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Bytes in a file or folder, and when it last changed in milliseconds (0 where the file system does not tell)."""
+def _state(spark: SparkSession, paths: list[str]) -> str | None:
+    """A digest of the path, size and time of every file in `paths`; None if a file has no time."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .select("path", "length", F.unix_millis("modificationTime").alias("time")))
+    seeds = [F.sum(F.xxhash64(F.lit(seed), "path", "length", "time").cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    oldest, digest = files.agg(F.min("time"), F.sha2(F.concat_ws(" ", F.count(F.lit(1)), *seeds), 256)).first()
+    return digest if oldest else None
+
+
+def _written_at(spark: SparkSession, path: str) -> int:
+    """When a file last changed, in milliseconds (0 where the file system does not tell)."""
     fs, hadoop_path = _fs(spark, path)
-    return fs.getContentSummary(hadoop_path).getLength(), fs.getFileStatus(hadoop_path).getModificationTime()
+    return fs.getFileStatus(hadoop_path).getModificationTime()
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -114,7 +132,7 @@ def newest_complete(spark: SparkSession, root: str, marker: str = "_SUCCESS") ->
         return None
     folders = [f"{root}/{status.getPath().getName()}" for status in fs.listStatus(base)]
     done = [folder for folder in folders if table_exists(spark, f"{folder}/{marker}")]
-    return max(done, key=lambda folder: (_size_and_time(spark, f"{folder}/{marker}")[1], folder), default=None)
+    return max(done, key=lambda folder: (_written_at(spark, f"{folder}/{marker}"), folder), default=None)
 
 
 def write_append(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:

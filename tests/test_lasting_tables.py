@@ -118,6 +118,20 @@ def test_scheduled_refresh_reports_what_it_wrote(spark, landing, quick_model):
     assert again == rows
 
 
+def test_refresh_jobs_overwrite_their_table(spark, landing):
+    store = TableStore(spark, training.tables_folder(spark, landing))
+    first = refresh.refresh_silver_customers(spark, landing).count()
+    written = store.location("silver_customers")
+    assert refresh.refresh_silver_customers(spark, landing).count() == first == store.read("silver_customers").count()
+    assert written and store.location("silver_customers") != written
+
+
+def test_training_features_follow_the_candidate_cap(spark, landing):
+    few, more = (training.TrainingPlan(spark, landing, DEFAULT_SETTINGS.with_(candidate_cap=cap)).stored_training_features
+                 .groupBy("CustomerID").count().agg(F.max("count")).first()[0] for cap in (3, 8))
+    assert (few, more) == (3, 8)
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_samples_do_not_depend_on_partitioning(spark, partitions):
     rows = spark.range(20_000).select("id", (F.col("id") % 7).alias("k"))

@@ -419,6 +419,23 @@ def test_stored_tables_are_rebuilt_when_an_input_changes(spark, scratch):
     assert table() == table() == 2 and len(builds) == 2
 
 
+def test_stored_tables_follow_corrections_of_the_same_size(spark, scratch):
+    import os
+    from shelfwise.sources.tables import TableStore
+    os.mkdir(f"{scratch}/landing")
+    store, file = TableStore(spark, f"{scratch}/tables"), f"{scratch}/landing/prices.csv"
+
+    def price_after_writing(price, time=None):
+        with open(file, "w") as out:
+            out.write(price)
+        if time is not None:
+            os.utime(file, (time, time))
+        return store.refreshed("t", [f"{scratch}/landing"], lambda: spark.read.csv(file)).first()[0]
+
+    assert [price_after_writing(p) for p in ("100", "200")] == ["100", "200"]
+    assert [price_after_writing(p, 0) for p in ("300", "400")] == ["300", "400"]
+
+
 def test_three_upserts_keep_all_keys(spark, scratch):
     from shelfwise.sources.tables import TableStore
     for key in ("a", "b", "c"):
