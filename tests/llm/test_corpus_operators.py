@@ -284,6 +284,20 @@ def test_embedding_links_equal_all_pairs(spark):
     assert neighbours.link_embeddings(frame.limit(0)).count() == 0
 
 
+def test_embeddings_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for size, count in ((16, 400), (8, 310), (3, 2)):
+        vectors = rng.standard_normal((count, size))
+        vectors[1::2] = vectors[::2] + 0.01 * vectors[1::2]
+        rows += [(len(rows) + n, [float(x) for x in v]) for n, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {r["id"]: (r["n_links"], r["component_id"]) for r in neighbours.link_embeddings(frame).collect()}
+    links = {n: [m for m, w in rows if len(w) == len(v) and np.dot(v, w) >= 0.95 * np.linalg.norm(v) * np.linalg.norm(w)] for n, v in rows}
+    assert {n: f[0] for n, f in found.items()} == {n: len(near) - 1 for n, near in links.items()}
+    assert all(found[n][1] == found[near[0]][1] <= near[0] for n, near in links.items())
+
+
 def test_confidence_bounds_keep_linked_pairs():
     rng = np.random.default_rng(9)
     one = rng.standard_normal((2000, 64))
