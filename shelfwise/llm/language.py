@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import batch_udf, read_table, with_results
 from shelfwise.llm.training import held_out, sigmoid
 
-# ISO 639-1 codes by language family. A language that is not listed is a family of its own.
+# ISO 639-1 codes by language family. A language that is not listed is a family of its own,
+# or, among many such languages, in a group of similar ones.
 FAMILIES = {
     "Germanic": "af da de en fo fy is lb nb nl nn no sv yi",
     "Romance": "ca co es fr gl it la oc pt ro",
@@ -36,7 +37,9 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 2_000
-MAX_LANGUAGES = 100
+MIN_DOCS_PER_LANGUAGE = 20
+TRAINING_TEXTS = 20_000
+SINGLE_FAMILIES, GROUP_LANGUAGES = 40, 16
 HASHED_SEQUENCES = 4_096
 
 _SEPARATORS = re.compile(r"[^\w]+|[\d_]+")
@@ -46,6 +49,28 @@ def family_of(language: str) -> str:
     return next((name for name, codes in FAMILIES.items() if language in codes.split()), language)
 
 
+def group_languages(terms: np.ndarray, languages: np.ndarray) -> dict[str, str]:
+    """The family of each language.
+
+    More than SINGLE_FAMILIES languages outside the known families are put into groups of
+    GROUP_LANGUAGES with similar texts, so that the pairs to tell apart don't grow with
+    the square of their number.
+    """
+    families = {language: family_of(language) for language in sorted(set(languages.tolist()))}
+    left = [language for language, family in families.items() if family == language]
+    if len(left) <= SINGLE_FAMILIES:
+        return families
+    centres = np.stack([terms[languages == language].mean(axis=0) for language in left])
+    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    open_places = np.arange(len(left))
+    while len(open_places):
+        order = np.argsort(-(centres[open_places] @ centres[open_places[0]]), kind="stable")
+        for place in open_places[order[:GROUP_LANGUAGES]]:
+            families[left[place]] = f"like {left[open_places[0]]}"
+        open_places = np.sort(open_places[order[GROUP_LANGUAGES:]])
+    return families
+
+
 def has_letter(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
@@ -142,19 +167,22 @@ class LanguageModel:
 
 
 def training_texts(docs: DataFrame, usable: Column, per_language: int = DOCS_PER_LANGUAGE,
-                   max_languages: int = MAX_LANGUAGES) -> DataFrame:
-    """About `per_language` distinct texts (text, lang) of each of the `max_languages` most frequent languages.
+                   max_texts: int = TRAINING_TEXTS) -> DataFrame:
+    """Distinct texts (text, lang) of every language, about `per_language` each.
 
-    Texts are chosen by their hash, so copies are chosen together and then counted once.
+    With many languages there are fewer of each, so that all together are about `max_texts`,
+    but not fewer than MIN_DOCS_PER_LANGUAGE. Texts are chosen by their hash, so copies are
+    chosen together and then counted once; the text with the lowest hash is always among them.
     """
+    steps = 1_000_000
+    place = F.pmod(F.xxhash64("text"), F.lit(steps))
     known = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), F.min(place).alias("lowest")).collect()
     if not counts:
         return known.select("text", "lang").limit(0)
-    steps = 1_000_000
-    taken = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(steps, -(-steps * per_language // r["count"])))])
-    return (known.filter(F.pmod(F.xxhash64("text"), F.lit(steps)) < taken[F.col("lang")])
-            .groupBy("text").agg(F.min("lang").alias("lang")))
+    wanted = min(per_language, max(MIN_DOCS_PER_LANGUAGE, max_texts // len(counts)))
+    taken = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], max(r["lowest"] + 1, min(steps, -(-steps * wanted // r["texts"]))))])
+    return known.filter(place < taken[F.col("lang")]).groupBy("text").agg(F.min("lang").alias("lang"))
 
 
 def train_language_model(sample: DataFrame) -> LanguageModel:
@@ -166,7 +194,8 @@ def train_language_model(sample: DataFrame) -> LanguageModel:
         return LanguageModel(train_vote(np.zeros((0, HASHED_SEQUENCES), np.float32), []), {})
     terms = np.frombuffer(b"".join(r[1] for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32)
     languages = np.array([r[0] for r in rows])
-    families = np.array([family_of(language) for language in languages])
+    family = group_languages(terms, languages)
+    families = np.array([family[language] for language in languages])
     return LanguageModel(train_vote(terms, families.tolist()),
                          {name: train_vote(terms[families == name], languages[families == name].tolist())
                           for name in sorted(set(families.tolist()))})

@@ -131,6 +131,19 @@ def test_languages_are_told_apart_within_and_between_families(spark):
     assert {r["lang_pred"] for r in language.identify_languages(new, empty).collect()} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    codes = [f"x{chr(97 + n // 11)}{chr(97 + n % 11)}" for n in range(110)]
+
+    def text(code, n):
+        rnd = random.Random(code)
+        words = ["".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5)) for _ in range(12)]
+        return " ".join(random.Random(n).choices(words, k=40))
+
+    docs = spark.createDataFrame([(n, text(c, n), c) for n, c in enumerate(codes * 3)], DOC + ", lang string")
+    model = language.train_language_model(language.training_texts(docs, F.lit(True)))
+    assert [found for found, _ in model.predict([text(c, 999) for c in codes])] == codes
+
+
 # Byte-pair encoding
 
 @pytest.fixture(scope="module")
