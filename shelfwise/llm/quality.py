@@ -3,21 +3,26 @@
 A text becomes a vector of term shares: pairs of neighbouring character kinds, hashed
 letter triples, and how much of the text repeats itself. Terms are weighted by their
 rarity and reduced to a few latent dimensions, which a singular value decomposition
-finds in the labelled documents. The labelled vectors are broadcast; every document is
+finds in the labelled documents, with sums over them that Spark's tasks work out. The labelled vectors are broadcast; every document is
 compared with all of them by exact cosine, block by block, and its nearest neighbours
 vote with their similarity as weight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from operator import eq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import batch_udf, read_table, with_results
+from shelfwise.config import run_folder
+from shelfwise.llm.columns import SLICE_ROWS, array_udf, batch_udf, read_table, with_results
+from shelfwise.llm.exchange import store
 from shelfwise.llm.training import held_out, labelled_texts
 
 MAX_LABELLED = 6_000
@@ -26,6 +31,7 @@ NEIGHBOURS = 25
 PREDICT_FROM = 0.5
 HASHED_TRIPLES = 1_024
 REPEAT_STEPS = 10
+SUMMING_TASKS = 8
 
 
 def _character_kinds() -> np.ndarray:
@@ -103,33 +109,72 @@ class NeighbourModel:
         return np.clip(np.where(total > 0, votes / np.where(total > 0, total, 1), self.share), 0, 1).tolist()
 
 
-def latent_basis(rows: np.ndarray, dimensions: int, passes: int = 4) -> np.ndarray:
-    """The leading right singular vectors of `rows`, by repeated projection from a fixed random start."""
-    start = np.random.default_rng(0).standard_normal((rows.shape[1], min(dimensions + 12, *rows.shape)))
-    basis = np.linalg.qr(start.astype(np.float32))[0]
+def _unpacked(packed: pa.Array) -> np.ndarray:
+    """Term shares, one row per text, from their stored form."""
+    return np.frombuffer(b"".join(packed.to_pylist()), np.float16).reshape(len(packed), N_TERMS).astype(np.float32)
+
+
+def _summed(terms: DataFrame, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of compute(rows) over blocks of the stored terms; only the tasks' sums reach the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                part = compute(_unpacked(batch.column(0).slice(start, SLICE_ROWS))).astype(np.float32)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([total.shape[-1]])], ["part", "width"])
+
+    parts = terms.select("terms").coalesce(SUMMING_TASKS).mapInArrow(run, "part binary, width bigint").collect()
+    return sum(np.frombuffer(p["part"], np.float32).reshape(-1, p["width"]).astype(float) for p in parts)
+
+
+def latent_basis(terms: DataFrame, rarity: np.ndarray, columns: int, dimensions: int = LATENT_DIMENSIONS, passes: int = 4) -> np.ndarray:
+    """The leading right singular vectors of the weighted terms, by repeated projection of `columns` fixed random vectors."""
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((N_TERMS, columns)).astype(np.float32))[0]
+
+    def projected(rows: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = _unit(rows * rarity)
+        return rows, rows @ basis
+
+    def pulled(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        rows, near = projected(rows, basis)
+        return rows.T @ near
+
+    def products(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        near = projected(rows, basis)[1]
+        return near.T @ near
+
     for _ in range(passes):
-        basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
-    turned = np.linalg.svd(rows @ basis, full_matrices=False)[2]
-    return (basis @ turned.T)[:, :dimensions].astype(np.float32)
+        basis = np.linalg.qr(_summed(terms, partial(pulled, basis=basis)).astype(np.float32))[0]
+    turned = np.linalg.eigh(_summed(terms, partial(products, basis=basis)))[1][:, ::-1]
+    return (basis @ turned)[:, :dimensions].astype(np.float32)
 
 
 def train_neighbour_model(sample: DataFrame) -> NeighbourModel:
-    """A model from a bounded sample (text, label); label > 0 counts as 1. An empty sample rates everything 0.5."""
+    """A model from a bounded sample (text, label); label > 0 counts as 1. An empty sample rates everything 0.5.
+
+    The terms of the sample are a table in the session's shared folder; the driver gets sums
+    over them and the latent vectors.
+    """
     packed = batch_udf(lambda: lambda texts: [term_shares(t).astype(np.float16).tobytes() for t in texts], "binary")
-    rows = sample.select((F.col("label") > 0).cast("int"), packed("text").alias("terms")).collect()
-    labels = np.array([r[0] for r in rows], float)
-    if not rows:
+    terms = store(sample.select((F.col("label") > 0).cast("int").alias("label"), packed("text").alias("terms")),
+                  f"{run_folder(sample.sparkSession, 'quality')}/terms")
+    size = terms.count()
+    if not size:
         return NeighbourModel(np.ones(N_TERMS, np.float32), np.zeros((N_TERMS, 1), np.float32),
-                              np.zeros((0, 1), np.float32), labels, 0.5)
-    terms = np.empty((len(rows), N_TERMS), np.float32)
-    for n, row in enumerate(rows):
-        terms[n] = np.frombuffer(row[1], np.float16)
-    del rows
-    rarity = np.log1p(len(terms) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32)
-    terms *= rarity
-    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
-    basis = latent_basis(terms, LATENT_DIMENSIONS)
-    return NeighbourModel(rarity, basis, _unit(terms @ basis), labels, float(labels.mean()))
+                              np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
+    used = _summed(terms, lambda rows: np.count_nonzero(rows, axis=0)[None, :])[0]
+    rarity = np.log1p(size / (1 + used)).astype(np.float32)
+    basis = latent_basis(terms, rarity, min(LATENT_DIMENSIONS + 12, size))
+
+    def embedded(packed: pa.Array) -> pa.Array:
+        return pa.array([v.tobytes() for v in _unit(_unit(_unpacked(packed) * rarity) @ basis)])
+
+    rows = terms.select("label", array_udf(lambda: embedded, "binary")("terms").alias("vector")).collect()
+    labels = np.array([r["label"] for r in rows], float)
+    vectors = np.frombuffer(b"".join(r["vector"] for r in rows), np.float32).reshape(len(rows), -1)
+    return NeighbourModel(rarity, basis, vectors, labels, float(labels.mean()))
 
 
 def quality_score(text: Column, model: NeighbourModel, spark: SparkSession) -> Column:
