@@ -3,7 +3,7 @@
 Three patterns find assignments of secrets, access keys and long hexadecimal strings.
 A small convolutional network, written in numpy, also reads every long string of key-like
 characters that they don't cover completely, together with the text around it. It learns from strings that the
-patterns found and strings that they passed over; with some of the surrounding words
+patterns found, strings that they passed over, and generated ones of both kinds; with some of the surrounding words
 hidden, it learns to tell keys by their characters. Its scores are calibrated on strings
 kept aside, and the threshold lies halfway between the highest that still finds the required share
 of the known secrets among them and the next string that is none.
@@ -11,10 +11,11 @@ of the known secrets among them and the next string that is none.
 
 from __future__ import annotations
 
-import logging
 import re
+import string
 from bisect import bisect_right
 from dataclasses import dataclass
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -24,12 +25,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import batch_udf, read_table, with_results
 from shelfwise.llm.training import fit_logistic, sigmoid
 
-log = logging.getLogger(__name__)
-
 KINDS = ("assign", "access", "hex", "network")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX, MIN_CANDIDATE = 12, 18, 16, 16
 TRAINING_STRINGS = 4_000
-MIN_OF_KIND = 10
+GENERATED_STRINGS = 400
 REQUIRED_RECALL = 0.98
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""",
@@ -131,10 +130,8 @@ _REGIONS = ((0, BEFORE - _WIDTH + 1), (BEFORE - 2, BEFORE + HEAD + TAIL - 2),
             (BEFORE + HEAD + TAIL - _WIDTH, BEFORE + HEAD + TAIL + AFTER - _WIDTH + 1))
 
 
-def train_network(windows: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.01) -> SecretNetwork | None:
-    """Trains, calibrates and sets the threshold; None without enough strings of both kinds."""
-    if min((labels > 0).sum(), (labels == 0).sum()) < MIN_OF_KIND:
-        return None
+def train_network(windows: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.01) -> SecretNetwork:
+    """Trains, calibrates and sets the threshold; there must be strings of both kinds."""
     random = np.random.default_rng(3)
     kept_aside = np.zeros(len(labels), bool)
     for kind in (0, 1):
@@ -194,25 +191,46 @@ def _training_strings(texts: list[str | None]) -> list[list[tuple[bytes, int]]]:
     return rows
 
 
-def train_on_documents(docs: DataFrame) -> SecretNetwork | None:
-    """The network, from at most TRAINING_STRINGS distinct strings of all documents, chosen by hash.
+def generated_examples() -> tuple[list[np.ndarray], list[int]]:
+    """Windows of generated keys and of ordinary long strings such as addresses, paths and dates, with labels; always the same."""
+    made = Random(17)
+    symbols = (string.ascii_letters + string.digits, string.hexdigits[:16], string.ascii_uppercase + string.digits,
+               string.ascii_letters + string.digits + "+/")
+
+    def word() -> str:
+        return "".join(made.choice("bdfgklmnprstvz") + made.choice("aeiou") for _ in range(made.randint(1, 4)))
+
+    def ordinary(n: int) -> str:
+        number = str(made.randrange(1, 10 ** made.randint(1, 6)))
+        return (f"www.{word()}{number}.{word()}.example.com", f"/{word()}/{word()}/{word()}-{number}.html",
+                f"{word()}_{word()}_{word()}_{number}.txt", f"{made.randrange(1990, 2030)}-{made.randrange(10, 13)}-{word()}-{word()}-{word()}",
+                f"{word()}.{word()}.{word()}={number}", "-" * made.randint(16, 40) + number)[n % 6]
+
+    windows, labels = [], []
+    for n in range(GENERATED_STRINGS):
+        key = "".join(made.choices(symbols[n // 2 % len(symbols)], k=made.randint(MIN_CANDIDATE, STRETCH)))
+        text = key if n % 2 else ordinary(n // 2).ljust(MIN_CANDIDATE, "0")
+        before, after = f"{word()} {word()} ", f" {word()} {word()}"
+        windows.append(encode_window(before + text + after, len(before), len(before) + min(len(text), STRETCH)))
+        labels.append(n % 2)
+    return windows, labels
+
+
+def train_on_documents(docs: DataFrame) -> SecretNetwork:
+    """The network, from at most TRAINING_STRINGS distinct strings of all documents, chosen by hash, and generated ones.
 
-    Half of them touch a pattern match and half don't, however rare either kind is. With
-    fewer than MIN_OF_KIND of a kind there is no network: the log says so, and only the
-    patterns find secrets.
+    Half of the documents' strings touch a pattern match and half don't, however rare either
+    kind is. The generated keys and ordinary strings are always added, so a network exists
+    for every corpus, even an empty one.
     """
     strings = batch_udf(lambda: _training_strings, "array<struct<window:binary,label:int>>")
     known = docs.select(F.explode(strings("text")).alias("s")).groupBy("s.window").agg(F.max("s.label").alias("label"))
     matched, others = (known.filter(F.col("label") == kind).orderBy(F.xxhash64("window"), "window").limit(TRAINING_STRINGS // 2)
                        for kind in (1, 0))
     rows = matched.unionByName(others).collect()
-    labels = np.array([r[1] for r in rows], np.int64)
-    windows = np.frombuffer(b"".join(r[0] for r in rows), np.uint8).reshape(len(rows), BEFORE + HEAD + TAIL + AFTER).astype(np.int64)
-    network = train_network(windows, labels)
-    if network is None:
-        log.warning("No network for secrets without a pattern: the documents hold %d strings that match a pattern and %d that "
-                    "don't, and %d of each are needed. Only patterns are searched.", labels.sum(), (labels == 0).sum(), MIN_OF_KIND)
-    return network
+    windows, labels = generated_examples()
+    windows += [np.frombuffer(r["window"], np.uint8).astype(np.int64) for r in rows]
+    return train_network(np.stack(windows), np.array(labels + [r["label"] for r in rows], np.int64))
 
 
 def find_secrets(text: str | None, network: SecretNetwork | None) -> list[tuple[int, int, int]]:

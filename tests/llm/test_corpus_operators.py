@@ -248,7 +248,7 @@ def made_up_secrets(spark):
     return spark.createDataFrame(rows, DOC)
 
 
-def test_network_finds_keys_without_pattern_and_leaves_hosts_alone(spark, caplog):
+def test_network_finds_keys_without_pattern_and_leaves_hosts_alone(spark):
     network = secrets.train_on_documents(made_up_secrets(spark))
     key, host = "9F8C7D6E5A4B39281706F5E4D3C2B1A0", "www.silverbridge7.example.com"
     text = f"use {key} for it, see {host} now"
@@ -256,8 +256,16 @@ def test_network_finds_keys_without_pattern_and_leaves_hosts_alone(spark, caplog
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "no secrets")], DOC)
     clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs, network).collect()}
     assert clean == {1: f"use [secret] for it, see {host} now", 2: None, 3: "", 4: "no secrets"}
-    assert secrets.train_on_documents(docs.limit(0)) is None
-    assert "0 strings that match a pattern" in caplog.text
+
+
+def test_a_corpus_without_known_secrets_still_gets_a_network(spark):
+    plain = spark.createDataFrame([(1, "see www.silverbridge7.example.com"), (2, None), (3, "")], DOC)
+    for docs in (plain, plain.limit(0)):
+        network = secrets.train_on_documents(docs)
+        keys = [f"{random.Random(n).getrandbits(160):040X}" for n in range(20)]
+        found = [secrets.find_secrets(f"take {key} along", network) for key in keys]
+        assert sum(spans == [(5, 45, 3)] for spans in found) >= 18
+        assert secrets.find_secrets("see www.silverbridge7.example.com and /river/stone/cloud-71.html", network) == []
 
 
 def test_network_reads_long_and_partly_matched_strings_whole(spark):
