@@ -44,8 +44,8 @@ def customers_with_age_group(customers: DataFrame) -> DataFrame:
     return customers.select(*CUSTOMER_GOLD_COLUMNS, age_group("Age").alias("AgeGroup"))
 
 
-def sales_enriched(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each clean event with its customer and current product; unmatched sides are null.
+def sales_enriched(sales: DataFrame, customers: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each clean event with its customer and current product, and its own columns `keep`; unmatched sides are null.
 
     Both joins are left equi-joins on the dimension key: small dimensions are
     broadcast by size statistics, large ones sort-merge, and adaptive execution
@@ -57,10 +57,10 @@ def sales_enriched(sales: DataFrame, customers: DataFrame, products: DataFrame)
                         F.col("Brand").alias("_brand"), F.col("Price").alias("CurrentProductPrice"),
                         "DiscountPercent", "Stock", F.col("Rating").alias("ProductRating"), "ReviewsCount")
     s = sales.select("OrderID", "CustomerID", "ProductID", "PriceAtPurchase", "InteractionType", "Quantity",
-                     "Season", "EventTime")
+                     "Season", "EventTime", *keep)
     joined = (s.join(c, "CustomerID", "left").join(p, "ProductID", "left")
               .withColumnsRenamed({"_name": "ProductName", "_category": "Category", "_brand": "Brand"}))
-    return joined.select(*SALES_ENRICHED_COLUMNS)
+    return joined.select(*SALES_ENRICHED_COLUMNS, *keep)
 
 
 def user_product_interactions(sales: DataFrame) -> DataFrame:

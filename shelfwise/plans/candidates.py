@@ -12,28 +12,35 @@ from shelfwise.plans.medallion import Medallion
 
 
 class CandidatePlan:
-    """The eight candidate sources and the final capped candidate set."""
+    """The eight candidate sources and the final capped candidate set, for all buyers or those among `customers`."""
 
-    def __init__(self, medallion: Medallion):
+    def __init__(self, medallion: Medallion, customers: DataFrame | None = None):
         self.m = medallion
         self.settings = medallion.settings
+        self.customers = customers
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return rows if self.customers is None else rows.join(self.customers.select("CustomerID"), "CustomerID", "left_semi")
+
+    @cached_property
+    def interactions(self) -> DataFrame:
+        return self._chosen(self.m.user_product_interactions)
 
     @cached_property
     def users(self) -> DataFrame:
-        return cand.active_users(self.m.user_product_interactions)
+        return cand.active_users(self.interactions)
 
     def user_history(self) -> DataFrame:
-        return cand.candidates_user_history(self.m.user_product_interactions)
+        return cand.candidates_user_history(self.interactions)
 
     def same_category(self, cap: int | None = None) -> DataFrame:
-        return cand.candidates_same_category(self.m.user_category_preferences, self.m.product_features, cap)
+        return cand.candidates_same_category(self._chosen(self.m.user_category_preferences), self.m.product_features, cap)
 
     def brand_affinity(self, cap: int | None = None) -> DataFrame:
         return cand.candidates_brand_affinity(self.m.sales_enriched, self.users, self.m.product_features, cap)
 
     def fbt(self, symmetric: bool = False) -> DataFrame:
-        return cand.candidates_fbt(self.m.user_product_interactions, self.m.frequently_bought_together,
-                                   symmetric)
+        return cand.candidates_fbt(self.interactions, self.m.frequently_bought_together, symmetric)
 
     def age_group(self, cap: int | None = None) -> DataFrame:
         return cand.candidates_age_group(self.m.customers_with_age_group, self.users,

@@ -28,11 +28,11 @@ class Medallion:
     """Silver and gold tables of one landing folder, and the store that keeps its tables."""
 
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
-                 rebuild: bool = False):
+                 rebuild: bool = False, store: TableStore | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.raw = RawTables(spark, source_dir)
-        self.store = TableStore(spark, tables_folder(spark, source_dir))
+        self.store = store or TableStore(spark, tables_folder(spark, source_dir))
         self.settings = settings
         self.rebuild = rebuild
         self.replaced_feeds: set[str] = set()
@@ -65,6 +65,15 @@ class Medallion:
         """Clean, deduplicated events without product names."""
         return cleaning.dedup_sales(cleaning.clean_sales(self.raw.shop_events))
 
+    @cached_property
+    def event_history(self) -> DataFrame:
+        """The clean events as a stored table, with landed_at and source_file.
+
+        Of repeated events the one that landed first stays, so the rows with landed_at before
+        a time are exactly what cleaning the files that had landed by then gives.
+        """
+        return self.stored("event_history", lambda: self.clean_events, ("shop_events",))
+
     @cached_property
     def silver_sales(self) -> DataFrame:
         return cleaning.attach_product_names(self.clean_events, self.silver_products)

@@ -5,8 +5,10 @@ recommendation log and its reports.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,11 +143,30 @@ def cold_start(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
 RUN_LOG = "recommendation_runs"
 
 
+def run_table(run_time: datetime) -> str:
+    """The table of the rows that the run at `run_time` appended to the log."""
+    return f"{RUN_LOG}/{run_time:%Y%m%dT%H%M%S}"
+
+
+def logged_runs(store: TableStore) -> DataFrame | None:
+    """All rows that runs have appended to the log in `store`, each run once; None before the first."""
+    locations = [store.location(f"{RUN_LOG}/{run}") for run in store.names(RUN_LOG)]
+    return store.spark.read.parquet(*filter(None, locations)) if any(locations) else None
+
+
 def appended_runs(spark: SparkSession, source_dir: str) -> DataFrame | None:
     """All rows that incremental runs have appended, each run once; None before the first."""
-    store = TableStore(spark, tables_folder(spark, source_dir))
-    locations = [store.location(f"{RUN_LOG}/{run}") for run in store.names(RUN_LOG)]
-    return spark.read.parquet(*filter(None, locations)) if any(locations) else None
+    return logged_runs(TableStore(spark, tables_folder(spark, source_dir)))
+
+
+def run_rows(segments: InferenceSegments, cold: DataFrame, fitted: PipelineModel, features: DataFrame) -> DataFrame:
+    """The log rows of one run: explained lists for the customers in `features`, the popular list for `cold` ones."""
+    settings, products = segments.settings, segments.m.product_features
+    scored = model.score(fitted, features, "label", features.columns)
+    active = (ranking.ranked_recommendations(scored, products, incremental_reason(), settings.top_k, 6)
+              .withColumn("recommendation_type", F.lit(ranking.HYBRID)))
+    cold_rows = ranking.cold_start_recommendations(cold, products, settings.top_k)
+    return ranking.stamp_run(active.unionByName(cold_rows), settings.as_of, settings.model_version, segments.start)
 
 
 def run_incremental_inference(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
@@ -171,12 +192,7 @@ def run_incremental_inference(spark: SparkSession, source_dir: str, settings: Se
     log.info("incremental run at %s: new=%s recent=%s to_score=%s cold=%s", settings.as_of, counts["new"],
              counts["recent"], counts["to_score"], cold.count())
     chosen = feats.join(users.select("CustomerID"), "CustomerID", "left_semi")
-    scored = model.score(fitted, chosen, "label", feats.columns)
-    active = (ranking.ranked_recommendations(scored, plan.m.product_features, incremental_reason(), settings.top_k, 6)
-              .withColumn("recommendation_type", F.lit(ranking.HYBRID)))
-    cold_rows = ranking.cold_start_recommendations(cold, plan.m.product_features, settings.top_k)
-    rows = ranking.stamp_run(active.unionByName(cold_rows), settings.as_of, settings.model_version, seg.start)
-    return plan.store.overwrite(f"{RUN_LOG}/{settings.as_of:%Y%m%dT%H%M%S}", rows)
+    return plan.store.overwrite(run_table(settings.as_of), run_rows(seg, cold, fitted, chosen))
 
 
 # Reports over the recommendation log.

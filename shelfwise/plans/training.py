@@ -8,7 +8,7 @@ serving features live in separate tables.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +31,11 @@ class TrainingPlan:
     """Candidates, features, labels and snapshots of one landing folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
-                 rebuild: bool = False):
+                 rebuild: bool = False, medallion: Medallion | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings
-        self.m = Medallion(spark, source_dir, settings, rebuild)
+        self.m = medallion or Medallion(spark, source_dir, settings, rebuild)
         self.store = self.m.store
 
     @cached_property
@@ -136,7 +136,7 @@ class TrainingRun:
 
     def save(self) -> str:
         spark, s = self.plan.spark, self.plan.settings
-        version = datetime.utcnow().strftime("%Y%m%d%H%M%S%f")
+        version = datetime.now(UTC).strftime("%Y%m%d%H%M%S%f")
         path = f"{registry_root(spark, self.plan.source_dir, s)}/{version}"
         fitted, weight = self.fitted
         model.save_model(fitted, path, {"positive_weight": weight})

@@ -8,11 +8,13 @@ having its values bound by position.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise import schemas
@@ -28,6 +30,9 @@ DECLARED = {
 }
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """Raised when landed data does not carry the declared columns."""
 
@@ -68,20 +73,52 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType, wha
     return df
 
 
+# How landed CSV text is written, so that every value can be told from every other: a
+# quote within a quoted field is doubled, an empty field is null and "" an empty text.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Reading checks each file's header against the declared columns and fails on a value that
+# doesn't fit its column's type. Quoted fields may hold line breaks, so one task reads a
+# file from end to end. No text holds the null mark, a code point that is not a character.
+CSV_READ_OPTIONS = {**CSV_FORMAT, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "emptyValue": "", "nullValue": "\uffff"}
+CSV_WRITE_OPTIONS = {**CSV_FORMAT, "emptyValue": '""', "nullValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
 def read_csv_landing(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read every landed CSV file of a folder with a declared schema.
+    """Read every landed CSV file of a folder with a declared schema, without changing a value.
+
+    A file with renamed, reordered, missing or further columns fails the read.
+    """
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folder)
+
 
-    `enforceSchema=False` makes Spark check each file's header against the declared
-    column names, so a file with renamed or reordered columns fails the read.
-    Quoted fields keep embedded commas (variant lists such as "Black,White").
+def write_csv_landing(df: DataFrame, folder: str) -> None:
+    """Add `df` to a folder of CSV files that `read_csv_landing` returns exactly."""
+    df.write.mode("append").options(**CSV_WRITE_OPTIONS).csv(folder)
+
+
+def read_landed_text(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Raw table `name` with every value as the text that a CSV file holds for it."""
+    path = landed_path(spark, source_dir, name)
+    if path.endswith(".parquet"):
+        rows = spark.read.parquet(path)
+        return rows.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in rows.columns])
+    return read_csv_landing(spark, path, T.StructType([T.StructField(f.name, T.StringType()) for f in DECLARED[name].fields]))
+
+
+def check_every_file(rows: DataFrame, schema: T.StructType, what: str) -> None:
+    """Fail unless every single Parquet file behind `rows` has the declared columns.
+
+    Merged columns hide a file that lacks one, so each file's own footer is read; the
+    reads run side by side.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("quote", '"').option("escape", '"')
-            .option("multiLine", False)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .csv(folder))
+    def check(path: str) -> None:
+        check_schema(rows.sparkSession.read.parquet(path).schema, schema, f"{what}, {path}")
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as readers:
+        for _ in readers.map(check, rows.inputFiles()):
+            pass
 
 
 def landed_path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -92,15 +129,21 @@ def landed_path(spark: SparkSession, source_dir: str, name: str) -> str:
     raise FileNotFoundError(f"no landed files for {name} in {source_dir}")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read raw table `name` from a landing folder, Parquet or CSV."""
+def read_source(spark: SparkSession, source_dir: str, name: str, every_file: bool = False) -> DataFrame:
+    """Read raw table `name` from a landing folder, Parquet or CSV.
+
+    `every_file` also refuses a Parquet file that merely lacks a column which others have.
+    """
     schema = DECLARED[name]
     try:
-        return read_parquet_table(spark, table_path(source_dir, name), schema, name)
+        rows = read_parquet_table(spark, table_path(source_dir, name), schema, name)
     except AnalysisException as parquet_error:
         if "PATH_NOT_FOUND" not in str(parquet_error):
             raise
         return read_csv_landing(spark, f"{source_dir.rstrip('/')}/{name}", schema)
+    if every_file:
+        check_every_file(rows, schema, name)
+    return rows
 
 
 @dataclass
