@@ -6,7 +6,8 @@ customers x products, which is far too large to materialise on a big catalogue.
 Because the final cap keeps each customer's *lowest* ProductIDs, a product that is
 not among the lowest `cap` of its segment list can never survive: the `cap` lower
 products of that list reach the same customer. So `candidate_generation` trims every
-segment list to its lowest `cap` ids *before* joining it to customers, which bounds
+segment list, and each product's list of products bought with it, to its lowest `cap`
+ids *before* joining it to customers, which bounds
 the fan-out by segments x cap and is exact, source tags included. The standalone
 source functions keep their full, uncapped output, and `candidate_union_counts`
 derives the sizes of the full union from per-segment counts instead of
@@ -82,13 +83,17 @@ def candidates_brand_affinity(sales: DataFrame, users: DataFrame, product_featur
     return _tag(customer_brands(sales, users).join(products, "Brand"), "brand_affinity")
 
 
-def candidates_fbt(interactions: DataFrame, fbt: DataFrame, symmetric: bool = False) -> DataFrame:
+def candidates_fbt(interactions: DataFrame, fbt: DataFrame, symmetric: bool = False, cap: int | None = None) -> DataFrame:
     """Products bought together with a purchased product, lower id to higher; rows
-    repeat once per purchased product that reaches them."""
+    repeat once per purchased product that reaches them. With `cap`, each product
+    leads to its `cap` lowest partners only."""
     edges = fbt.select(F.col("ProductID_A").alias("ProductID"), F.col("ProductID_B").alias("_next"))
     if symmetric:
         edges = edges.unionByName(fbt.select(F.col("ProductID_B").alias("ProductID"),
                                              F.col("ProductID_A").alias("_next")))
+    if cap is not None:
+        nearest = Window.partitionBy("ProductID").orderBy("_next")
+        edges = edges.withColumn("_rank", F.row_number().over(nearest)).filter(F.col("_rank") <= cap).drop("_rank")
     reached = interactions.select("CustomerID", "ProductID").join(edges, "ProductID")
     return _tag(reached.select("CustomerID", F.col("_next").alias("ProductID")), "fbt")
 

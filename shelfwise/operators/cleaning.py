@@ -30,6 +30,19 @@ SALES_COLUMNS = ["OrderID", "CustomerID", "ProductID", "ProductName", "Category"
 SALES_TIE_BREAK = ["landed_at", "CustomerID", "Quantity", "PriceAtPurchase", "Category", "Brand", "source_file"]
 
 
+# Columns without which a landed row of each feed is rejected.
+REQUIRED = {"shopper_feed": ["CustomerID"], "catalog_feed": ["ProductID"],
+            "shop_events": ["CustomerID", "ProductID", "InteractionType", "EventTime"]}
+
+
+def is_complete(feed: str) -> Column:
+    """Whether a landed row of `feed` has all required columns."""
+    complete = F.lit(True)
+    for column in REQUIRED[feed]:
+        complete = complete & F.col(column).isNotNull()
+    return complete
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row of each key by `order` (a deterministic SCD type-1 pick)."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -41,34 +54,40 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
     cols = {c: trim_spaces(c) for c in CUSTOMER_TEXT}
     cols["Age"] = parse_int("Age")
     cols["PreviousPurchases"] = F.coalesce(parse_int("PreviousPurchases"), F.lit(0))
-    return bronze.filter(F.col("CustomerID").isNotNull()).withColumns(cols)
+    return bronze.filter(is_complete("shopper_feed")).withColumns(cols)
 
 
-def silver_customers(cleaned: DataFrame) -> DataFrame:
-    """One row per customer: from the newest landing file, then the smallest row."""
+def current_customers(cleaned: DataFrame) -> DataFrame:
+    """One row per customer: from the newest landing file, then the smallest row; with source_file."""
     order = [F.col("source_file").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS]
-    return first_per_key(cleaned, ["CustomerID"], order).select(*CUSTOMER_COLUMNS)
+    return first_per_key(cleaned, ["CustomerID"], order)
+
+
+def silver_customers(cleaned: DataFrame) -> DataFrame:
+    return current_customers(cleaned).select(*CUSTOMER_COLUMNS)
 
 
 def clean_products(bronze: DataFrame) -> DataFrame:
     """Drop rows without ProductID and trim text; numbers and lists stay as they are."""
-    return (bronze.filter(F.col("ProductID").isNotNull())
+    return (bronze.filter(is_complete("catalog_feed"))
             .withColumns({c: trim_spaces(c) for c in PRODUCT_TEXT}))
 
 
-def silver_products(cleaned: DataFrame) -> DataFrame:
-    """One row per product: latest LastUpdated (null oldest), newest file, smallest row."""
+def current_products(cleaned: DataFrame) -> DataFrame:
+    """One row per product: latest LastUpdated (null oldest), newest file, smallest row; with source_file."""
     order = ([F.col("LastUpdated").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
              + [F.col(c).asc_nulls_last() for c in PRODUCT_COLUMNS])
-    return first_per_key(cleaned, ["ProductID"], order).select(*PRODUCT_COLUMNS)
+    return first_per_key(cleaned, ["ProductID"], order)
+
+
+def silver_products(cleaned: DataFrame) -> DataFrame:
+    return current_products(cleaned).select(*PRODUCT_COLUMNS)
 
 
 def clean_sales(bronze: DataFrame) -> DataFrame:
     """Require the event keys, trim Category, Brand and InteractionType (case kept),
     and derive Season from the event month; the incoming Season and name are dropped."""
-    required = (F.col("CustomerID").isNotNull() & F.col("ProductID").isNotNull()
-                & F.col("InteractionType").isNotNull() & F.col("EventTime").isNotNull())
-    return (bronze.filter(required)
+    return (bronze.filter(is_complete("shop_events"))
             .withColumns({"Category": trim_spaces("Category"), "Brand": trim_spaces("Brand"),
                           "InteractionType": trim_spaces("InteractionType"),
                           "Season": season("EventTime")})

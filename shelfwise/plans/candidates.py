@@ -39,8 +39,8 @@ class CandidatePlan:
     def brand_affinity(self, cap: int | None = None) -> DataFrame:
         return cand.candidates_brand_affinity(self.m.sales_enriched, self.users, self.m.product_features, cap)
 
-    def fbt(self, symmetric: bool = False) -> DataFrame:
-        return cand.candidates_fbt(self.interactions, self.m.frequently_bought_together, symmetric)
+    def fbt(self, symmetric: bool = False, cap: int | None = None) -> DataFrame:
+        return cand.candidates_fbt(self.interactions, self.m.frequently_bought_together, symmetric, cap)
 
     def age_group(self, cap: int | None = None) -> DataFrame:
         return cand.candidates_age_group(self.m.customers_with_age_group, self.users,
@@ -57,7 +57,7 @@ class CandidatePlan:
 
     def sources(self, cap: int | None = None) -> list[DataFrame]:
         """All eight sources in priority order; segment lists trimmed to `cap` if given."""
-        return [self.user_history(), self.same_category(cap), self.brand_affinity(cap), self.fbt(),
+        return [self.user_history(), self.same_category(cap), self.brand_affinity(cap), self.fbt(cap=cap),
                 self.age_group(cap), self.trending(), self.discount(), self.location(cap)]
 
     def final(self, cap: int | None = None) -> DataFrame:
@@ -82,8 +82,8 @@ class CandidatePlan:
         Every source except fbt is keyed by pair by construction (one segment per
         customer-segment row, one segment per product), so its rows equal its
         distinct pairs and are summed from per-segment product counts without
-        building the customers x products fan-out. fbt repeats pairs, so its
-        distinct pairs are counted on its (sparse) rows.
+        building the customers x products fan-out. fbt repeats pairs, so only its
+        distinct pairs are built; its rows are summed in the same way.
         """
         m, n = self.m, self.settings.top_list_size
         users = self.users
@@ -104,10 +104,9 @@ class CandidatePlan:
         history = m.user_product_interactions.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("user_history").alias("candidate_source"), F.col("rows").alias("candidate_rows"),
             F.col("rows").alias("distinct_pairs"))
-        fbt_rows = self.fbt()
-        fbt = fbt_rows.agg(F.count(F.lit(1)).alias("candidate_rows"),
-                           F.count_distinct("CustomerID", "ProductID").alias("distinct_pairs")).select(
-            F.lit("fbt").alias("candidate_source"), "candidate_rows", "distinct_pairs")
+        together = m.frequently_bought_together.select(F.col("ProductID_A").alias("ProductID"))
+        fbt = sized(self.interactions.select("CustomerID", "ProductID"), together, "ProductID", "fbt").withColumn(
+            "distinct_pairs", self.fbt().select("CustomerID", "ProductID").distinct().agg(F.count(F.lit(1))).scalar())
         parts = [
             history,
             sized(m.user_category_preferences.select("CustomerID", "Category"),

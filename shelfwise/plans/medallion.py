@@ -8,6 +8,7 @@ plans on top of them.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import DEFAULT_SETTINGS, Settings, tables_folder
 from shelfwise.operators import cleaning, marts
 from shelfwise.sources.landing import RawTables, landed_path
-from shelfwise.sources.tables import TableStore
+from shelfwise.sources.tables import TableStore, input_state
 
 GOLD_TABLES = ["customers_with_age_group", "sales_enriched", "user_product_interactions", "product_features",
                "frequently_bought_together", "trending_products", "user_category_preferences",
@@ -36,6 +37,7 @@ class Medallion:
         self.settings = settings
         self.rebuild = rebuild
         self.replaced_feeds: set[str] = set()
+        self._feed_states: dict[str, str] = {}
 
     def replace_feed(self, feed: str, rows: DataFrame) -> None:
         """Read `rows` instead of the landed files of `feed`."""
@@ -47,7 +49,11 @@ class Medallion:
         if self.replaced_feeds.intersection(feeds):
             return self.store.overwrite(name, build())
         keep = self.store.rebuilt if self.rebuild else self.store.refreshed
-        return keep(name, [landed_path(self.spark, self.source_dir, feed) for feed in feeds], build)
+        for feed in feeds:
+            if feed not in self._feed_states:
+                self._feed_states[feed] = input_state(self.spark, [landed_path(self.spark, self.source_dir, feed)])
+        state = hashlib.sha256(" ".join(self._feed_states[feed] for feed in feeds).encode()).hexdigest()
+        return keep(name, [], build, state)
 
     # silver
     @cached_property

@@ -50,9 +50,13 @@ class TrainingPlan:
 
     @cached_property
     def stored_training_features(self) -> DataFrame:
+        return self.m.stored(f"training_features_{self._features_key}", self.training_features)
+
+    @property
+    def _features_key(self) -> str:
+        """The settings that shape training features, for the names of tables."""
         s = self.settings
-        name = f"training_features_{s.feature_cutoff:%Y%m%dT%H%M%S%f}_{s.recent_days}_{CandidatePlan(self.m).settings_key}"
-        return self.m.stored(name, self.training_features)
+        return f"{s.feature_cutoff:%Y%m%dT%H%M%S%f}_{s.recent_days}_{CandidatePlan(self.m).settings_key}"
 
     def serving_features(self, as_of: datetime | None = None) -> DataFrame:
         s = self.settings
@@ -68,9 +72,8 @@ class TrainingPlan:
         return labels.labeled_candidates(self.stored_training_features,
                                          labels.purchase_labels(self.m.sales_enriched, cutoff))
 
-    @cached_property
-    def snapshots(self) -> DataFrame:
-        """Train and validation snapshots of the same rows, appended under one id."""
+    def _append_snapshots(self) -> str:
+        """Append train and validation snapshots of the same rows under one new id, and return it."""
         s = self.settings
         snapshot_id = uuid.uuid4().hex
         feats = self.stored_training_features
@@ -83,13 +86,28 @@ class TrainingPlan:
                           partition_by=["snapshot_id"])
         self.store.append("valid_snapshots", labels.stamp_snapshot(valid, split="valid", **stamp),
                           partition_by=["snapshot_id"])
+        return snapshot_id
+
+    def _snapshot(self, snapshot_id: str) -> DataFrame:
         columns = [*PAIR, *FEATURE_COLUMNS, "label", *SNAPSHOT_COLUMNS]
         pick = F.col("snapshot_id") == snapshot_id
         return (self.store.read("train_snapshots").filter(pick).select(*columns)
                 .unionByName(self.store.read("valid_snapshots").filter(pick).select(*columns)))
 
+    @cached_property
+    def new_snapshots(self) -> DataFrame:
+        return self._snapshot(self._append_snapshots())
+
+    @cached_property
+    def current_snapshots(self) -> DataFrame:
+        """The snapshots of the landed files as they are; appended only if this job finds none."""
+        s = self.settings
+        name = f"current_snapshot_{s.valid_cutoff:%Y%m%dT%H%M%S%f}_{self._features_key}"
+        found = self.m.stored(name, lambda: self.spark.createDataFrame([(self._append_snapshots(),)], "snapshot_id string"))
+        return self._snapshot(found.first()["snapshot_id"])
+
     def split(self, name: str) -> DataFrame:
-        return self.snapshots.filter(F.col("split") == name)
+        return self.current_snapshots.filter(F.col("split") == name)
 
 
 # Model registry: fitted pipelines per landing folder, newest version last.
@@ -214,7 +232,8 @@ def label_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TrainingPlan(spark, source_dir).snapshots
+    """Label the same features for training and validation, and append both as a new snapshot."""
+    return TrainingPlan(spark, source_dir).new_snapshots
 
 
 def cutoffs_from_latest_event(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,7 +291,7 @@ def snapshot_matrix(spark: SparkSession, source_dir: str, snapshot_id: str | Non
     Without any stored snapshot, one is built first."""
     plan = TrainingPlan(spark, source_dir)
     if plan.store.location("valid_snapshots") is None:
-        plan.snapshots
+        plan.current_snapshots
     stored = plan.store.read("train_snapshots").unionByName(plan.store.read("valid_snapshots"))
     chosen = F.lit(snapshot_id) if snapshot_id else stored.agg(
         F.max(F.struct("snapshot_ts", "snapshot_id"))["snapshot_id"]).scalar()

@@ -6,9 +6,10 @@ a table and reading it back is also how long plans cut their lineage.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -73,24 +74,28 @@ class TableStore:
         return self.read(name) if self.location(name) else self.overwrite(name, df)
 
     def upsert(self, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-        """Create the keyed table, or replace its rows whose key is in `df` and add the new keys."""
-        _require_keys(df, keys, name)
-        return self.overwrite(name, upsert(self.read(name), df, keys) if self.location(name) else df)
+        """Create the keyed table, or replace its rows whose key is in `df` and add the new keys.
 
-    def rebuilt(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+        The new rows are worked out once, into the table `<name>_updates`, then checked and merged.
+        """
+        updates = self.overwrite(f"{name}_updates", df)
+        _require_keys(updates, keys, name)
+        return self.overwrite(name, upsert(self.read(name), updates, keys) if self.location(name) else updates)
+
+    def rebuilt(self, name: str, inputs: list[str], build: Callable[[], DataFrame], state: str | None = None) -> DataFrame:
         """Build and overwrite the table, noting which state of the input files or folders it comes from."""
-        state = _state(self.spark, inputs)
+        state = state or input_state(self.spark, inputs)
         return self.overwrite(name, build(), state)
 
-    def refreshed(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """The table, built anew unless every input file has the path, size and time it had for the stored rows.
+    def refreshed(self, name: str, inputs: list[str], build: Callable[[], DataFrame], state: str | None = None) -> DataFrame:
+        """The table, built anew unless the input files are as they were for the stored rows.
 
-        Where the file system tells no times, the table is always built anew.
+        A caller that has worked out the `input_state` already passes it as `state`.
         """
-        stored, state = self.location(name), _state(self.spark, inputs)
-        if stored and state and table_exists(self.spark, f"{stored}/_built-from-{state}"):
+        stored, state = self.location(name), state or input_state(self.spark, inputs)
+        if stored and table_exists(self.spark, f"{stored}/_built-from-{state}"):
             return self.spark.read.parquet(stored)
-        return self.rebuilt(name, inputs, build)
+        return self.rebuilt(name, inputs, build, state)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -99,13 +104,25 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _state(spark: SparkSession, paths: list[str]) -> str | None:
-    """A digest of the path, size and time of every file in `paths`; None if a file has no time."""
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the path, size and time of every file in `paths`.
+
+    If the file system tells no time for one of them, the digest covers the bytes of all
+    files too, so that a correction of the same size is still noticed; that reads them once.
+    """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
              .select("path", "length", F.unix_millis("modificationTime").alias("time")))
-    seeds = [F.sum(F.xxhash64(F.lit(seed), "path", "length", "time").cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
-    oldest, digest = files.agg(F.min("time"), F.sha2(F.concat_ws(" ", F.count(F.lit(1)), *seeds), 256)).first()
-    return digest if oldest else None
+    oldest, digest = files.agg(F.min("time"), _rows_digest("path", "length", "time")).first()
+    if oldest == 0:
+        lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(paths)
+        digest = hashlib.sha256(f"{digest} {lines.agg(_rows_digest('value')).first()[0]}".encode()).hexdigest()
+    return digest
+
+
+def _rows_digest(*columns: str) -> Column:
+    """An aggregate that tells sets of rows apart, in any order."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return F.sha2(F.concat_ws(" ", F.count(F.lit(1)), *sums), 256)
 
 
 def _written_at(spark: SparkSession, path: str) -> int:
