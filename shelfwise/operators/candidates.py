@@ -16,6 +16,8 @@ materialising it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,6 +184,51 @@ def candidate_products(candidates: DataFrame, cap: int = 200) -> DataFrame:
                          .alias("candidate_source"))
 
 
+def merged_lists(ids: Column, cap: int) -> Column:
+    """The `cap` lowest distinct ids of an array of arrays, in order."""
+    return F.slice(F.array_sort(F.array_distinct(F.flatten(ids))), 1, cap)
+
+
+def segment_lists(products: dict[str, DataFrame], cap: int) -> DataFrame:
+    """(candidate_source, segment, ids): the `cap` lowest products of every segment of each source, as one list.
+
+    `products` maps a source to its rows (segment, ProductID), each distinct, whatever the first column's name.
+    """
+    rows = [df.select(F.lit(source).alias("candidate_source"), F.col(df.columns[0]).alias("segment"), "ProductID") for source, df in products.items()]
+    lowest = Window.partitionBy("candidate_source", "segment").orderBy("ProductID")
+    ranked = reduce(DataFrame.unionByName, rows).withColumn("_rank", F.row_number().over(lowest)).filter(F.col("_rank") <= cap)
+    return ranked.groupBy("candidate_source", "segment").agg(F.array_sort(F.collect_list("ProductID")).alias("ids"))
+
+
+def nearest_candidates(purchases: DataFrame, members: DataFrame, lists: DataFrame, fbt: DataFrame,
+                       offered: dict[str, Column], cap: int) -> DataFrame:
+    """Each buyer's `cap` lowest candidates, tagged with the first source that proposes them.
+
+    `members` (CustomerID, candidate_source, segment) says whose segments `lists` serve, and
+    `offered` holds the lists that every buyer gets. A customer meets one list per segment
+    instead of each of its products, and no more lists than the cap needs: of lists without
+    common products only the `cap` with the lowest first ids can matter, and a product bought
+    together with another has a higher id than it, so it matters only for the customer's
+    `cap` lowest purchases. All steps after the joins share one partitioning by customer.
+    """
+    bought = lowest_ids(purchases.select("CustomerID", "ProductID"), "CustomerID", cap)
+    partners = segment_lists({"fbt": fbt.select("ProductID_A", F.col("ProductID_B").alias("ProductID"))}, cap)
+    first = Window.partitionBy("CustomerID", "candidate_source").orderBy(F.col("ids")[0])
+    served = (members.join(lists, ["candidate_source", "segment"]).withColumn("_rank", F.row_number().over(first))
+              .filter(F.col("_rank") <= cap).select("CustomerID", "candidate_source", "ids"))
+    common = F.array(*[F.struct(F.lit(source).alias("candidate_source"), ids.alias("ids")) for source, ids in offered.items()])
+    found = (bought.select("CustomerID", F.lit("user_history").alias("candidate_source"), F.array("ProductID").alias("ids"))
+             .unionByName(bought.join(partners.withColumnRenamed("segment", "ProductID"), "ProductID").select(*served.columns))
+             .unionByName(active_users(purchases).select("CustomerID", F.inline(common))).unionByName(served))
+    merged = (found.repartition("CustomerID").groupBy("CustomerID", "candidate_source")
+              .agg(merged_lists(F.collect_list("ids"), cap).alias("ids")))
+    pairs = (merged.select("CustomerID", source_priority().alias("_priority"), F.explode("ids").alias("ProductID"))
+             .groupBy("CustomerID", "ProductID").agg(F.min("_priority").alias("_priority")))
+    names = F.array(*[F.lit(s) for s in SOURCE_ORDER])
+    return lowest_ids(pairs, "CustomerID", cap).select(
+        "CustomerID", "ProductID", F.element_at(names, F.col("_priority") + 1).alias("candidate_source"))
+
+
 # Sources whose number is a model input; a customer's own purchases and discounts are not.
 COUNTED_SOURCES = [s for s in SOURCE_ORDER if s not in ("user_history", "discount")]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +62,19 @@ class CandidatePlan:
 
     def final(self, cap: int | None = None) -> DataFrame:
         """One row per pair, first source wins, each customer's `cap` lowest ids."""
+        m, users, n = self.m, self.users, self.settings.top_list_size
         cap = cap or self.settings.candidate_cap
-        return cand.candidate_products(cand.union_candidates(*self.sources(cap)), cap)
+        lists = m.store.overwrite("segment_lists", cand.segment_lists({
+            "same_category": cand.category_products(m.product_features), "brand_affinity": cand.brand_products(m.product_features),
+            "age_group": cand.age_group_products(m.agegroup_popular_products), "location": cand.location_products(m.sales_enriched)}, cap))
+        segments = {"same_category": self._chosen(m.user_category_preferences).select("CustomerID", "Category"),
+                    "brand_affinity": cand.customer_brands(m.sales_enriched, users),
+                    "age_group": cand.customer_age_groups(m.customers_with_age_group, users),
+                    "location": cand.customer_locations(m.customers_with_age_group, users)}
+        members = reduce(DataFrame.unionByName, [df.select("CustomerID", F.lit(source).alias("candidate_source"), F.col(df.columns[1]).alias("segment"))
+                                                 for source, df in segments.items()])
+        offered = {"trending": cand.trending_ids(m.trending_products, n), "discount": cand.discount_ids(m.product_features, n)}
+        return cand.nearest_candidates(self.interactions, members, lists, m.frequently_bought_together, offered, cap)
 
     @cached_property
     def stored(self) -> DataFrame:
