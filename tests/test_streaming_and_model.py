@@ -117,3 +117,14 @@ def test_refit_with_same_seed_gives_same_scores(spark):
     a = model.score(first, data, "probability")
     b = model.score(second, data, "probability")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_bounded_training_rows_keep_the_weight_of_both_classes(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("CustomerID"), (F.col("id") * 7).alias("ProductID"),
+                                      (F.col("id") % 20 == 0).cast("int").alias("label"))
+    for bound, positives in ((100_000, 2_000), (10_000, 2_000), (1_000, 500)):
+        sample = model.bounded_sample(rows.repartition(5), 2_000, 38_000, model.RankerParams(max_rows=bound))
+        found = {r["label"]: r for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("weight")).collect()}
+        assert found[1]["n"] == pytest.approx(positives, rel=0.15)
+        assert found[0]["n"] + found[1]["n"] == pytest.approx(min(bound, 40_000), rel=0.05)
+        assert found[0]["weight"] == pytest.approx(38_000, rel=0.1) and found[1]["weight"] == pytest.approx(38_000, rel=0.15)
