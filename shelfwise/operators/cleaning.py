@@ -73,11 +73,21 @@ def clean_products(bronze: DataFrame) -> DataFrame:
             .withColumns({c: trim_spaces(c) for c in PRODUCT_TEXT}))
 
 
+def _newest_revision_first() -> list[Column]:
+    return ([F.col("LastUpdated").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
+            + [F.col(c).asc_nulls_last() for c in PRODUCT_COLUMNS])
+
+
 def current_products(cleaned: DataFrame) -> DataFrame:
     """One row per product: latest LastUpdated (null oldest), newest file, smallest row; with source_file."""
-    order = ([F.col("LastUpdated").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
-             + [F.col(c).asc_nulls_last() for c in PRODUCT_COLUMNS])
-    return first_per_key(cleaned, ["ProductID"], order)
+    return first_per_key(cleaned, ["ProductID"], _newest_revision_first())
+
+
+def product_revisions(cleaned: DataFrame) -> DataFrame:
+    """One row per product and LastUpdated, with replaced_at: the time of the product's next revision, null for the last."""
+    revisions = first_per_key(cleaned, ["ProductID", "LastUpdated"], _newest_revision_first())
+    in_order = Window.partitionBy("ProductID").orderBy(F.col("LastUpdated").asc_nulls_first())
+    return revisions.select(*PRODUCT_COLUMNS, F.lead("LastUpdated").over(in_order).alias("replaced_at"))
 
 
 def silver_products(cleaned: DataFrame) -> DataFrame:

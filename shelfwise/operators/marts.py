@@ -63,6 +63,22 @@ def sales_enriched(sales: DataFrame, customers: DataFrame, products: DataFrame,
     return joined.select(*SALES_ENRICHED_COLUMNS, *keep)
 
 
+def with_product_history(sales: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each clean event with the product revision in force at its time; events before any revision get nulls.
+
+    `revisions` says from when to when each revision held (LastUpdated null: from the
+    beginning). A product has few of them, so the join on ProductID meets few rows per
+    event, and adaptive execution can split the events of a popular product.
+    """
+    r = revisions.select("ProductID", "ProductName", "Category", "Brand", "MRP", "Price", "DiscountPercent", "Stock", "Rating",
+                         "ReviewsCount", "LastUpdated", "replaced_at").alias("r")
+    s = sales.select("OrderID", "CustomerID", "ProductID", "InteractionType", "Quantity", "PriceAtPurchase", "EventTime").alias("s")
+    in_force = ((F.col("r.LastUpdated").isNull() | (F.col("r.LastUpdated") <= F.col("s.EventTime")))
+                & (F.col("r.replaced_at").isNull() | (F.col("s.EventTime") < F.col("r.replaced_at"))))
+    joined = s.join(r, (F.col("s.ProductID") == F.col("r.ProductID")) & in_force, "left")
+    return joined.select("s.*", *[f"r.{c}" for c in r.columns if c not in ("ProductID", "replaced_at")])
+
+
 def user_product_interactions(sales: DataFrame) -> DataFrame:
     return (purchases(sales).groupBy("CustomerID", "ProductID")
             .agg(F.sum(F.coalesce(F.col("Quantity"), F.lit(1))).cast("bigint").alias("interaction_score"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_SETTINGS, Settings
 from shelfwise.functions.calendar import ts
-from shelfwise.operators import evaluation, features, labels, marts, model, ranking
+from shelfwise.operators import cleaning, evaluation, features, labels, marts, model, ranking
 from shelfwise.plans.candidates import CandidatePlan
 from shelfwise.plans.medallion import Medallion
 from shelfwise.plans.serving import InferenceSegments, logged_runs, run_rows, run_table
@@ -82,6 +82,12 @@ def evaluate_without_leaks(spark: SparkSession, source_dir: str, settings: Setti
         "recall_at_10", "precision_at_10", "hit_rate_at_10")
 
 
+def sales_with_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clean event with its product's name, price and rating as they were then."""
+    m = Medallion(spark, source_dir)
+    return marts.with_product_history(m.event_history, cleaning.product_revisions(cleaning.clean_products(m.raw.catalog_feed)))
+
+
 def daily_runs(settings: Settings = DEFAULT_SETTINGS) -> list[datetime]:
     """Every midnight after the start of inference, up to `as_of`."""
     days = (settings.as_of - settings.inference_start).days

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import duckdb
 
 VIEW_TABLES = ["shopper_feed", "catalog_feed", "shop_events", "catalog_changes", "rec_log", "lookup_requests",
-               "model_registry", "model_run_items"]
+               "model_registry", "model_run_items", "table_files"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

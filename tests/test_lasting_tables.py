@@ -179,3 +179,25 @@ def test_similar_buyers_get_each_others_products(spark):
     assert sum(r["ProductID"] % 2 == r["CustomerID"] % 2 for r in found) > 190
     ranked = {(r["CustomerID"], r["rank"]): r["score"] for r in found}
     assert all(ranked[c, n] >= ranked[c, n + 1] for c in range(40) for n in range(1, 5))
+
+
+def test_removing_expired_files_leaves_nothing_to_expire(spark, small_dir, scratch):
+    shutil.copy(f"{small_dir}/table_files.parquet", f"{scratch}/table_files.parquet")
+    expired = maintenance.find_expired_files(spark, scratch)
+    assert expired.count() > 0
+    store = TableStore(spark, training.tables_folder(spark, scratch))
+    store.read("retained_files").write.parquet(f"{scratch}/later/table_files.parquet")
+    assert maintenance.find_expired_files(spark, f"{scratch}/later").count() == 0
+
+
+def test_files_without_times_are_read_once_and_reports_add_no_snapshots(spark, landing):
+    import os
+    for name in ("shopper_feed", "catalog_feed", "shop_events"):
+        os.utime(f"{landing}/{name}.parquet", (0, 0))
+    store = TableStore(spark, training.tables_folder(spark, landing))
+    for _ in range(2):
+        refresh.refresh_weighted_interactions(spark, landing)
+        training.positive_class_weight(spark, landing).collect()
+        training.training_rows_with_positives(spark, landing).count()
+    assert store.location("sales_enriched").endswith("version-000001")
+    assert store.read("train_snapshots").select("snapshot_id").distinct().count() == 1
