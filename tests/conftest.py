@@ -7,11 +7,10 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from shelfwise.config import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from shelfwise.config import build_session
     session = build_session("local[4]", "shelfwise-tests", shuffle_partitions=4)
     if not session.sparkContext.getCheckpointDir() and \
             not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
