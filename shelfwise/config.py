@@ -97,7 +97,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 # Part of every stored table's folder. Raise it when a change of the code changes stored tables.
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 
 
 def tables_folder(spark: SparkSession, source_dir: str) -> str:

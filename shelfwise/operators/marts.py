@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import day, midnight_days_before, ts
 from shelfwise.functions.segments import age_group, price_band
+from shelfwise.operators.cleaning import SALES_KEY
 
 PURCHASE = "purchase"
 
@@ -113,6 +114,39 @@ def frequently_bought_together(sales: DataFrame, min_orders: int = 1) -> DataFra
     return counted.filter(F.col("together_orders") >= min_orders)
 
 
+def newly_bought_together(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """What the purchases `new` add to `frequently_bought_together` over `earlier` ones.
+
+    An order's lines can arrive on different days, so new products also pair with the
+    products that the same orders held before.
+    """
+    if earlier is None:
+        return frequently_bought_together(new)
+    items = order_items(new)
+    known = order_items(earlier).join(items.select("OrderID").distinct(), "OrderID", "left_semi")
+    added = items.join(known, ["OrderID", "ProductID"], "left_anti").withColumn("is_new", F.lit(True))
+    both = added.unionByName(known.withColumn("is_new", F.lit(False)))
+    a = both.select("OrderID", F.col("ProductID").alias("ProductID_A"), F.col("is_new").alias("new_a"))
+    b = both.select("OrderID", F.col("ProductID").alias("ProductID_B"), F.col("is_new").alias("new_b"))
+    pairs = a.join(b, "OrderID").filter((F.col("ProductID_A") < F.col("ProductID_B")) & (F.col("new_a") | F.col("new_b")))
+    return pairs.groupBy("ProductID_A", "ProductID_B").agg(F.count(F.lit(1)).alias("together_orders"))
+
+
+def without_known_events(sales: DataFrame, known: DataFrame) -> DataFrame:
+    """The clean events whose key is not in `known`. Null order ids match each other."""
+    same = F.lit(True)
+    for key in SALES_KEY:
+        same = same & F.col(f"new.{key}").eqNullSafe(F.col(f"known.{key}"))
+    return sales.alias("new").join(known.select(*SALES_KEY).alias("known"), same, "left_anti")
+
+
+def add_up(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """One aggregate table from the aggregates of two separate sets of events: latest times, and sums of all else."""
+    values = [c for c in current.columns if c not in keys]
+    return current.unionByName(updates).groupBy(*keys).agg(
+        *[(F.max(c) if c.endswith("_ts") else F.sum(c)).alias(c) for c in values])
+
+
 def trending_products(sales: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     """Purchases since midnight of date(as_of) - days (no upper bound), per product."""
     since = midnight_days_before(as_of, days)

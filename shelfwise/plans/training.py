@@ -21,6 +21,7 @@ from shelfwise.operators import evaluation, features, labels, model, registry
 from shelfwise.plans.candidates import CandidatePlan
 from shelfwise.plans.medallion import Medallion
 from shelfwise.schemas import FEATURE_COLUMNS, PAIR
+from shelfwise.sources.keyed import KeyedTable
 from shelfwise.sources.landing import table_path
 from shelfwise.sources.tables import newest_complete
 
@@ -65,7 +66,7 @@ class TrainingPlan:
 
     def publish_serving_features(self) -> DataFrame:
         """Create the keyed serving feature table, or upsert into the existing one; returns the whole table."""
-        return self.store.upsert("serving_features", self.serving_features(), PAIR)
+        return KeyedTable(self.store, "serving_features", PAIR).upsert(self.serving_features())
 
     def labelled(self, cutoff: datetime | None = None) -> DataFrame:
         cutoff = cutoff or self.settings.feature_cutoff
@@ -208,12 +209,13 @@ def refresh_recent_features(spark: SparkSession, source_dir: str) -> DataFrame:
     the feature cutoff, into the stored features of the feature cutoff."""
     plan = TrainingPlan(spark, source_dir)
     s = plan.settings
-    plan.store.overwrite("recent_features", plan.training_features(s.feature_cutoff))
+    table = KeyedTable(plan.store, "recent_features", PAIR)
+    table.replace(plan.training_features(s.feature_cutoff))
     active = (plan.m.sales_enriched
               .filter((F.col("EventTime") >= ts(s.feature_cutoff)) & (F.col("EventTime") < ts(s.valid_cutoff)))
               .select("CustomerID").distinct())
     updates = plan.training_features(s.valid_cutoff).join(active, "CustomerID", "left_semi")
-    return plan.store.upsert("recent_features", updates, PAIR)
+    return table.upsert(updates)
 
 
 def positive_labels(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stored tables: overwrite, append, create-if-absent and keyed upsert on Parquet.
+"""Stored tables: overwrite, append, create-if-absent and rebuild on Parquet.
 
 A `TableStore` maps table names to folders under one root on shared storage. Writing
 a table and reading it back is also how long plans cut their lineage.
@@ -33,16 +33,12 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[tuple[int, str]]:
-        fs, base = _fs(self.spark, self.path(name))
-        if not fs.exists(base):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(base)]
+        names = folder_names(self.spark, self.path(name))
         return sorted((int(n.removeprefix("version-")), f"{self.path(name)}/{n}") for n in names if n.startswith("version-"))
 
     def names(self, folder: str) -> list[str]:
         """The tables within a folder of tables."""
-        fs, base = _fs(self.spark, self.path(folder))
-        return sorted(s.getPath().getName() for s in fs.listStatus(base)) if fs.exists(base) else []
+        return folder_names(self.spark, self.path(folder))
 
     def location(self, name: str) -> str | None:
         """Folder of the newest complete version, or of the appended table; None without either."""
@@ -57,14 +53,19 @@ class TableStore:
 
     def overwrite(self, name: str, df: DataFrame, state: str | None = None) -> DataFrame:
         """Replace the table with `df`, note the `state` of its inputs if given, and return the stored rows."""
-        number = max([n for n, _ in self._versions(name)], default=0) + 1
-        path = f"{self.path(name)}/version-{number:06d}"
-        df.write.mode("error").parquet(path)
+        path = self.write(name, df)
         if state:
             fs, note = _fs(self.spark, f"{path}/_built-from-{state}")
             fs.create(note).close()
         return self.spark.read.parquet(path)
 
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write `df` as the newest version of the table and return its folder."""
+        number = max([n for n, _ in self._versions(name)], default=0) + 1
+        path = f"{self.path(name)}/version-{number:06d}"
+        df.write.mode("error").partitionBy(*partition_by or []).parquet(path)
+        return path
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add `df` to the table (created on first use) and return the whole table."""
         return write_append(df, self.path(name), partition_by)
@@ -73,15 +74,6 @@ class TableStore:
         """Write `df` only when the table does not exist yet; return the stored table."""
         return self.read(name) if self.location(name) else self.overwrite(name, df)
 
-    def upsert(self, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-        """Create the keyed table, or replace its rows whose key is in `df` and add the new keys.
-
-        The new rows are worked out once, into the table `<name>_updates`, then checked and merged.
-        """
-        updates = self.overwrite(f"{name}_updates", df)
-        _require_keys(updates, keys, name)
-        return self.overwrite(name, upsert(self.read(name), updates, keys) if self.location(name) else updates)
-
     def rebuilt(self, name: str, inputs: list[str], build: Callable[[], DataFrame], state: str | None = None) -> DataFrame:
         """Build and overwrite the table, noting which state of the input files or folders it comes from."""
         state = state or input_state(self.spark, inputs)
@@ -104,6 +96,12 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what lies in a folder; none if there is no such folder."""
+    fs, base = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(base)) if fs.exists(base) else []
+
+
 def input_state(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the path, size and time of every file in `paths`.
 
@@ -169,18 +167,11 @@ def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter(null_key | (F.col("rows") > 1)))
 
 
-def _require_keys(df: DataFrame, keys: list[str], name: str) -> None:
+def require_keys(df: DataFrame, keys: list[str], name: str) -> None:
     if key_violations(df, keys).limit(1).count():
         raise DuplicateKeyError(f"null or repeated key {keys} in the rows for {name}")
 
 
-def create_keyed_table(df: DataFrame, keys: list[str], location: str) -> DataFrame:
-    """First write of a keyed table: refuses null or repeated keys and existing data."""
-    _require_keys(df, keys, location)
-    df.write.mode("error").parquet(location)
-    return df.sparkSession.read.parquet(location)
-
-
 def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Replace rows of `current` whose key is in `updates`, add new keys, keep the rest.
 

@@ -12,7 +12,8 @@ from shelfwise.functions.scoring import batch_reason, final_score, incremental_r
 from shelfwise.functions.segments import age_group, age_group_code, price_band
 from shelfwise.operators import candidates as cand
 from shelfwise.operators import catalog, cleaning, evaluation, features, labels, marts, ranking, reports
-from shelfwise.sources.tables import DuplicateKeyError, create_keyed_table, upsert
+from shelfwise.sources.keyed import KeyedTable
+from shelfwise.sources.tables import DuplicateKeyError, TableStore
 
 T = datetime
 
@@ -267,17 +268,37 @@ def test_segments_boundaries(spark):
 
 
 def test_upsert_replaces_adds_and_is_idempotent(spark, scratch):
-    stored = create_keyed_table(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), ["k"],
-                                f"{scratch}/t")
+    table = KeyedTable(TableStore(spark, scratch), "t", ["k"])
+    table.replace(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"))
     updates = spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int")
-    once = upsert(stored, updates, ["k"])
-    twice = upsert(once, updates, ["k"])
-    assert sorted(once.collect()) == sorted(twice.collect()) == [("a", 1), ("b", 2), ("c", 2)]
+    once = table.upsert(updates).collect()
+    twice = table.upsert(updates).collect()
+    assert sorted(once) == sorted(twice) == [("a", 1), ("b", 2), ("c", 2)]
+    assert table.replace(updates).count() == 2 and table.replace(updates.limit(0)).collect() == []
 
 
-def test_keyed_table_rejects_repeated_keys(spark, scratch):
-    with pytest.raises(DuplicateKeyError):
-        create_keyed_table(spark.createDataFrame([("a", 1), ("a", 2)], "k string, v int"), ["k"], f"{scratch}/t")
+def test_keyed_table_rejects_null_and_repeated_keys(spark, scratch):
+    for rows in ([("a", 1), ("a", 2)], [(None, 1)]):
+        with pytest.raises(DuplicateKeyError):
+            KeyedTable(TableStore(spark, scratch), "t", ["k"]).replace(spark.createDataFrame(rows, "k string, v int"))
+
+
+def test_an_upsert_of_few_keys_leaves_the_other_files_alone(spark, scratch):
+    table = KeyedTable(TableStore(spark, scratch), "t", ["k"])
+    before = set(table.replace(spark.range(1000).selectExpr("id k", "0 v")).inputFiles())
+    changed = table.upsert(spark.createDataFrame([(7, 1), (2000, 1)], "k bigint, v int"))
+    assert len(before - set(changed.inputFiles())) <= 2 < 14 <= len(before & set(changed.inputFiles()))
+    assert (changed.count(), changed.filter("v = 1").count()) == (1001, 2)
+
+
+def test_a_failed_upsert_leaves_the_table_as_it_was(spark, scratch):
+    table = KeyedTable(TableStore(spark, scratch), "t", ["k"])
+    table.replace(spark.range(50).selectExpr("id k", "0 v"))
+    with pytest.raises(Exception, match="stopped"):
+        table.merge(spark.createDataFrame([(7, 1)], "k bigint, v int"),
+                    lambda current, updates: current.selectExpr("k", "if(k >= 0, raise_error('stopped'), v) v"))
+    assert table.read().filter("v = 0").count() == 50
+    assert table.upsert(spark.createDataFrame([(7, 1)], "k bigint, v int")).count() == 50
 
 
 def test_next_ids_continue_after_max(spark):
@@ -402,7 +423,6 @@ def test_daily_counts_with_date_range_and_monthly_sum(spark):
 
 def test_stored_tables_are_rebuilt_when_an_input_changes(spark, scratch):
     import time
-    from shelfwise.sources.tables import TableStore
     landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/tables")
     frame = spark.createDataFrame([(1,)], "x int").coalesce(1)
     frame.write.parquet(landing)
@@ -421,7 +441,6 @@ def test_stored_tables_are_rebuilt_when_an_input_changes(spark, scratch):
 
 def test_stored_tables_follow_corrections_of_the_same_size(spark, scratch):
     import os
-    from shelfwise.sources.tables import TableStore
     os.mkdir(f"{scratch}/landing")
     store, file = TableStore(spark, f"{scratch}/tables"), f"{scratch}/landing/prices.csv"
 
@@ -437,13 +456,12 @@ def test_stored_tables_follow_corrections_of_the_same_size(spark, scratch):
 
 
 def test_three_upserts_keep_all_keys(spark, scratch):
-    from shelfwise.sources.tables import TableStore
     for key in ("a", "b", "c"):
-        store = TableStore(spark, scratch)
-        stored = store.upsert("t", spark.createDataFrame([(key, 1)], "k string, v int"), ["k"])
+        table = KeyedTable(TableStore(spark, scratch), "t", ["k"])
+        stored = table.upsert(spark.createDataFrame([(key, 1)], "k string, v int"))
     assert sorted(r["k"] for r in stored.collect()) == ["a", "b", "c"]
     with pytest.raises(DuplicateKeyError):
-        store.upsert("t", spark.createDataFrame([("d", 1), ("d", 2)], "k string, v int"), ["k"])
+        table.upsert(spark.createDataFrame([("d", 1), ("d", 2)], "k string, v int"))
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])
