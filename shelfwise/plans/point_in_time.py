@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_SETTINGS, Settings
 from shelfwise.functions.calendar import ts
-from shelfwise.operators import cleaning, evaluation, features, labels, marts, model, ranking
+from shelfwise.functions.scoring import rule_score
+from shelfwise.operators import cleaning, drift, evaluation, features, labels, marts, model, ranking
+from shelfwise.operators.collaborative import similar_buyers_choices
 from shelfwise.plans.candidates import CandidatePlan
 from shelfwise.plans.medallion import Medallion
 from shelfwise.plans.serving import InferenceSegments, logged_runs, run_rows, run_table
 from shelfwise.plans.training import TrainingPlan, trained_model
+from shelfwise.schemas import FEATURE_COLUMNS, PAIR
 from shelfwise.sources.tables import TableStore
 
 
@@ -54,6 +58,27 @@ def features_known_at(m: Medallion, time: datetime) -> DataFrame:
     return TrainingPlan(m.spark, m.source_dir, past.settings, medallion=past).stored_training_features
 
 
+class LeakFreeTest(NamedTuple):
+    """The ranker's labelled rows as of both cutoffs, the purchases to foresee and its scores, all stored."""
+
+    train: DataFrame
+    valid: DataFrame
+    later: DataFrame
+    scores: DataFrame
+
+
+def _test_without_leaks(m: Medallion, params: model.RankerParams) -> LeakFreeTest:
+    """Train on what was known at the feature cutoff and score what was known at the validation cutoff."""
+    store = TableStore(m.spark, f"{m.store.root}/leak-free-evaluation")
+    events, cutoff, valid_cutoff = m.event_history, m.settings.feature_cutoff, m.settings.valid_cutoff
+    bought = labels.purchase_labels(events_known_at(events, valid_cutoff), cutoff)
+    train = store.overwrite("train", labels.labeled_candidates(features_known_at(m, cutoff), bought))
+    later = store.overwrite("later_purchases", labels.purchase_labels(events, valid_cutoff))
+    valid = store.overwrite("valid", labels.labeled_candidates(features_known_at(m, valid_cutoff), later))
+    fitted, _ = model.train_ranker(train, params)
+    return LeakFreeTest(train, valid, later, store.overwrite("scores", model.score(fitted, valid, "probability", ["label"])))
+
+
 def evaluate_without_leaks(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
                            params: model.RankerParams = model.RankerParams()) -> DataFrame:
     """Train the ranker as of the feature cutoff and test it as of the validation cutoff; one row of counts and metrics.
@@ -62,26 +87,50 @@ def evaluate_without_leaks(spark: SparkSession, source_dir: str, settings: Setti
     cutoff; validation labels are all later purchases. candidate_recall is the share of
     those that the candidates held at all. Training rows of a single class are refused.
     """
-    m = Medallion(spark, source_dir, settings)
-    store = TableStore(spark, f"{m.store.root}/leak-free-evaluation")
-    events, cutoff, valid_cutoff = m.event_history, settings.feature_cutoff, settings.valid_cutoff
-    bought = labels.purchase_labels(events_known_at(events, valid_cutoff), cutoff)
-    train = store.overwrite("train", labels.labeled_candidates(features_known_at(m, cutoff), bought))
-    later = store.overwrite("later_purchases", labels.purchase_labels(events, valid_cutoff))
-    valid = store.overwrite("valid", labels.labeled_candidates(features_known_at(m, valid_cutoff), later))
-    fitted, _ = model.train_ranker(train, params)
-    scores = store.overwrite("scores", model.score(fitted, valid, "probability", ["label"]))
+    test = _test_without_leaks(Medallion(spark, source_dir, settings), params)
 
     def size(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.count(F.lit(1)).alias(f"{name}_rows"), F.count_if(F.col("label") == 1).alias(f"{name}_positives"))
 
-    n = {**size(train, "train").first().asDict(), **size(valid, "valid").first().asDict()}
-    recall = F.try_divide(F.lit(float(n["valid_positives"])), F.lit(float(later.count())))
-    return evaluation.quality_report(scores).select(
+    n = {**size(test.train, "train").first().asDict(), **size(test.valid, "valid").first().asDict()}
+    recall = F.try_divide(F.lit(float(n["valid_positives"])), F.lit(float(test.later.count())))
+    return evaluation.quality_report(test.scores).select(
         *[F.lit(count).cast("bigint").alias(name) for name, count in n.items()], recall.alias("candidate_recall"), "customers", "auc",
         "recall_at_10", "precision_at_10", "hit_rate_at_10")
 
 
+def compare_recommenders(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
+                         params: model.RankerParams = model.RankerParams()) -> DataFrame:
+    """How well four recommenders foresee the purchases after the validation cutoff, to choose what to serve.
+
+    Each gives a customer up to `top_k` products from what was known at that cutoff: the ranker,
+    the rule score, the choices of similar buyers, and the popular list that is the same for everyone.
+    """
+    m, k = Medallion(spark, source_dir, settings), settings.top_k
+    test, past = _test_without_leaks(m, params), known_at(m, settings.valid_cutoff)
+    by_rule = test.valid.select(*PAIR, rule_score().alias("rule_score"))
+    listed = {
+        "model": ranking.top_k_per_user(test.scores, k, "prediction_score"),
+        "rule_score": ranking.top_k_per_user(by_rule, k, "rule_score"),
+        "collaborative": similar_buyers_choices(past.user_product_interactions, k),
+    }
+    hits = {name: test.later.join(pairs.select(*PAIR), PAIR, "left_semi") for name, pairs in listed.items()}
+    popular = ranking.popular_list(past.product_features, k)["product_id"]
+    hits["popular"] = test.later.filter(F.array_contains(popular, F.col("ProductID")))
+    return evaluation.compare_hits(test.later, hits, k)
+
+
+def feature_drift(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How far each model input has moved between the rows that train the ranker and those it serves.
+
+    Training rows are as known at the feature cutoff, serving rows use all events.
+    """
+    m = Medallion(spark, source_dir, settings)
+    counts = m.store.overwrite("feature_values", drift.value_counts(
+        features_known_at(m, settings.feature_cutoff), TrainingPlan(spark, source_dir, settings, medallion=m).serving_features(), FEATURE_COLUMNS))
+    return drift.distances(counts, FEATURE_COLUMNS)
+
+
 def sales_with_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each clean event with its product's name, price and rating as they were then."""
     m = Medallion(spark, source_dir)

@@ -16,6 +16,7 @@ from shelfwise.config import DEFAULT_SETTINGS, Settings, tables_folder
 from shelfwise.functions.calendar import ts
 from shelfwise.functions.scoring import batch_reason, incremental_reason, rule_score
 from shelfwise.operators import model, ranking, reports
+from shelfwise.operators.candidates import active_users
 from shelfwise.plans.medallion import Medallion
 from shelfwise.plans.training import TrainingPlan, trained_model
 from shelfwise.schemas import PAIR
@@ -140,6 +141,13 @@ def cold_start(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
     return ranking.cold_start_recommendations(seg.cold(), seg.m.product_features, settings.top_k)
 
 
+def browsing_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The top `k` of every customer who has events but never bought; other jobs serve buyers and customers without events."""
+    m = Medallion(spark, source_dir)
+    seen = m.sales_enriched.select(*PAIR).distinct().join(active_users(m.user_product_interactions), "CustomerID", "left_anti")
+    return ranking.choices_for_browsers(seen, m.frequently_bought_together, ranking.popular_list(m.product_features, k), k)
+
+
 RUN_LOG = "recommendation_runs"
 
 

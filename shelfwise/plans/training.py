@@ -25,6 +25,7 @@ from shelfwise.sources.keyed import KeyedTable
 from shelfwise.sources.landing import table_path
 from shelfwise.sources.tables import newest_complete
 
+ROWS_PER_GROUP = 1_000_000  # rows among which one task exchanges values
 SNAPSHOT_COLUMNS = ["snapshot_id", "snapshot_ts", "feature_cutoff", "valid_cutoff", "split"]
 
 
@@ -280,6 +281,27 @@ def model_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluation.quality_report(plan.store.overwrite("validation_scores", scores))
 
 
+def feature_importance(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How much ROC AUC the newest saved model loses on the validation rows when one input's values are exchanged at random.
+
+    An input without loss is of no use to the model; one with a very large loss may give the label away.
+    """
+    fitted, _ = model.load_model(trained_model(spark, source_dir, settings))
+    plan = TrainingPlan(spark, source_dir, settings)
+    valid = plan.split("valid").select(*PAIR, "label", *FEATURE_COLUMNS)
+    copies = evaluation.exchanged_inputs(valid, FEATURE_COLUMNS, 1 + valid.count() // ROWS_PER_GROUP)
+    scores = model.score(fitted, copies, "probability", ["label", "exchanged"])
+    folder = plan.store.write("exchanged_scores", scores, ["exchanged"])
+
+    def auc(name: str) -> float | None:
+        return evaluation.roc_auc(spark.read.parquet(f"{folder}/exchanged={name}")).first()["auc"]
+
+    whole = auc(evaluation.UNCHANGED) if valid.limit(1).count() else None
+    rows = [(name, whole, auc(name) if whole is not None else None) for name in FEATURE_COLUMNS]
+    return spark.createDataFrame(rows, "feature_name string, auc double, shuffled_auc double").withColumn(
+        "importance", F.col("auc") - F.col("shuffled_auc"))
+
+
 def rule_score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recall, precision, hit rate at 10 and AUC of the rule score on validation rows."""
     valid = TrainingPlan(spark, source_dir).split("valid")

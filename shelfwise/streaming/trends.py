@@ -3,8 +3,9 @@
 Two stateful streaming aggregations run side by side, without watermarks so that
 no late row is ever dropped: one counts every event per (day, type); the other
 deduplicates (day, type, customer) in the state store and counts the distinct
-customers. State is partitioned by key across the cluster, and both queries keep
-it in their checkpoints, so a restart resumes where they stopped. Each trigger
+customers. State is partitioned by key across the cluster and lies in RocksDB, on the
+executors' disks rather than in their memory; both queries keep it in their checkpoints,
+so a restart resumes where they stopped. Each trigger
 rewrites the complete result tables, which are then joined.
 """
 
@@ -18,6 +19,8 @@ from shelfwise.sources.tables import table_exists
 from shelfwise.streaming.ingest import landed_sales_stream
 
 KEYS = ["event_date", "interaction_type"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def daily_keys(events: DataFrame) -> DataFrame:
@@ -48,10 +51,15 @@ def run_interaction_trends(spark: SparkSession, landing_dir: str, state_dir: str
                            fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available landed files and return the current daily trends."""
     events = landed_sales_stream(spark, landing_dir, fmt, max_files_per_trigger)
-    queries = [
-        _complete_to_table(event_counts(events), f"{state_dir}/events", f"{state_dir}/_checkpoint_events"),
-        _complete_to_table(customer_counts(events), f"{state_dir}/customers", f"{state_dir}/_checkpoint_customers"),
-    ]
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it started with
+    try:
+        queries = [
+            _complete_to_table(event_counts(events), f"{state_dir}/events", f"{state_dir}/_checkpoint_events"),
+            _complete_to_table(customer_counts(events), f"{state_dir}/customers", f"{state_dir}/_checkpoint_customers"),
+        ]
+    finally:
+        spark.conf.set(STATE_STORE, before)
     for query in queries:
         query.awaitTermination()
     return current_trends(spark, state_dir)

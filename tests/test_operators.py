@@ -217,6 +217,24 @@ def test_auc_of_equal_scores_is_half(spark):
     assert evaluation.roc_auc(df).first()["auc"] == 0.5
 
 
+@pytest.mark.parametrize("groups", [1, 3])
+def test_exchanged_inputs_keep_every_value_as_frequent(spark, groups):
+    rows = [(c, p, c % 2, c * 10 + p, p) for c in range(20) for p in range(5)]
+    df = spark.createDataFrame(rows, "CustomerID bigint, ProductID bigint, label int, a int, b int")
+    got = [tuple(r) for r in evaluation.exchanged_inputs(df, ["a", "b"], groups).select("exchanged", *df.columns).collect()]
+    copies = {name: sorted(r[1:] for r in got if r[0] == name) for name in ("none", "a", "b")}
+    assert copies["none"] == rows and len(got) == 300
+    for name, column, other in (("a", 3, 4), ("b", 4, 3)):
+        assert sorted(r[column] for r in copies[name]) == sorted(r[column] for r in rows)
+        assert copies[name] != rows and [r[other] for r in copies[name]] == [r[other] for r in rows]
+
+
+def test_auc_buckets_stay_even_when_nearly_all_scores_are_alike(spark):
+    scores = spark.range(2000).selectExpr("if(id < 10, id / 10D, 0.5D + id / 1e12) s")
+    filled = [row["count"] for row in evaluation.score_buckets(scores, 20).groupBy("b").count().collect()]
+    assert sum(filled) == 2000 and max(filled) <= 300
+
+
 def test_auc_matches_pairwise_definition(spark):
     import random
     rnd = random.Random(7)

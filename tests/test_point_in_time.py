@@ -1,6 +1,6 @@
 """Tables as known at an earlier time: nothing that came later may show in them."""
 
-import shutil
+import random
 from datetime import datetime
 
 import pytest
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 import frames
 from shelfwise.config import DEFAULT_SETTINGS
-from shelfwise.operators import model
+from shelfwise.operators import drift, model
 from shelfwise.plans import point_in_time, training
 from shelfwise.plans.medallion import Medallion
 from shelfwise.plans.reference_sql import reference_sql
+from shelfwise.schemas import FEATURE_COLUMNS
 
 QUICK = model.RankerParams(n_rounds=2)
 CUTOFF = DEFAULT_SETTINGS.valid_cutoff
@@ -63,6 +64,53 @@ def test_evaluation_counts_and_refusal_of_a_single_class(spark, small_dir):
         point_in_time.evaluate_without_leaks(spark, small_dir, nothing_later, QUICK)
 
 
+def test_recommenders_are_compared_on_the_same_customers(spark, small_dir):
+    rows = {row["recommender"]: row for row in point_in_time.compare_recommenders(spark, small_dir, params=QUICK).collect()}
+    assert set(rows) == {"model", "rule_score", "collaborative", "popular"}
+    con = frames.duck(small_dir)
+    later = con.execute(reference_sql("purchase_labels").replace("2025-12-01", str(CUTOFF.date()))).fetchall()
+    assert {row["customers"] for row in rows.values()} == {len({pair[0] for pair in later})}
+    known = point_in_time.known_at(Medallion(spark, small_dir), CUTOFF).product_features.collect()
+    popular = {p["ProductID"] for p in sorted(known, key=lambda p: (-(p["ProductRating"] or 0), -(p["ReviewsCount"] or 0), p["ProductID"]))[:10]}
+    hits = [pair[0] for pair in later if pair[1] in popular]
+    n = rows["popular"]["customers"]
+    assert rows["popular"]["precision_at_10"] == pytest.approx(len(hits) / 10 / n)
+    rate = len(set(hits)) / n
+    assert rows["popular"]["hit_rate_at_10"] == pytest.approx(rate)
+    assert rows["popular"]["hit_rate_error"] == pytest.approx((rate * (1 - rate) / n) ** 0.5)
+
+
+def test_importance_of_every_input_repeats(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training.TrainingRun.__init__, "__defaults__", (QUICK,))
+    rows = training.feature_importance(spark, small_dir).collect()
+    assert [row["feature_name"] for row in rows] == FEATURE_COLUMNS and len({row["auc"] for row in rows}) == 1
+    assert all(row["importance"] == row["auc"] - row["shuffled_auc"] for row in rows)
+    assert any(row["importance"] > 0 for row in rows) and any(row["importance"] == 0 for row in rows)
+    assert training.feature_importance(spark, small_dir).collect() == rows
+
+
+def test_drift_covers_every_model_input(spark, small_dir):
+    rows = point_in_time.feature_drift(spark, small_dir).collect()
+    assert sorted(row["feature_name"] for row in rows) == sorted(FEATURE_COLUMNS)
+    assert all(0 <= row["distance"] <= 1 for row in rows)
+
+
+def test_distance_is_the_largest_gap_of_cumulative_shares(spark):
+    rng = random.Random(5)
+    one = [(rng.gauss(0, 1), 1.0, float(rng.randrange(3))) for _ in range(700)]
+    two = [(rng.gauss(0.5, 2), 2.0, float(rng.randrange(3))) for _ in range(400)]
+    names = ["spread", "apart", "few"]
+    left, right = (spark.createDataFrame(rows, names) for rows in (one, two))
+    got = {r["feature_name"]: r for r in drift.distances(drift.value_counts(left, right, names), names).collect()}
+    for i, name in enumerate(names):
+        a, b = [row[i] for row in one], [row[i] for row in two]
+        want = max(abs(sum(v <= x for v in a) / len(a) - sum(v <= x for v in b) / len(b)) for x in set(a + b))
+        assert got[name]["distance"] == pytest.approx(want) and got[name]["training_mean"] == pytest.approx(sum(a) / len(a))
+    assert got["apart"]["distance"] == 1
+    alone = drift.distances(drift.value_counts(left, right.limit(0), names), names).collect()
+    assert len(alone) == 3 and all(r["distance"] is None and r["serving_mean"] is None for r in alone)
+
+
 def test_a_stopped_replay_goes_on_where_it_stopped(spark, small_dir, scratch, monkeypatch):
     monkeypatch.setattr(training.TrainingRun.__init__, "__defaults__", (QUICK,))
     landing = land(spark, small_dir, f"{scratch}/landing")
