@@ -143,8 +143,7 @@ def generate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def candidates_with_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every final candidate with a flag for each source that proposes it."""
     plan = _candidates(spark, source_dir)
-    cap = plan.settings.candidate_cap
-    return cand.all_source_flags(cand.union_candidates(*plan.sources(cap)), cap)
+    return cand.all_source_flags(plan.proposals(), plan.settings.candidate_cap)
 
 
 def candidate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

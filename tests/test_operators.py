@@ -175,6 +175,28 @@ def test_trimmed_segments_give_the_same_candidates(spark):
     assert sorted(full.collect()) == sorted(trimmed.collect())
 
 
+def test_nearest_proposals_give_what_all_sources_give(spark):
+    import random
+    rnd = random.Random(3)
+    cap, pair = 12, "CustomerID bigint, ProductID bigint"
+    bought = spark.createDataFrame(sorted({(c, rnd.randint(1, 90)) for c in range(30) for _ in range(1 + c)}), pair)
+    members = spark.createDataFrame([(c, "same_category", str(k)) for c in range(30) for k in range(8) if rnd.random() < 0.3],
+                                    "CustomerID bigint, candidate_source string, segment string")
+    products = spark.createDataFrame([(str(min(p % 11, 7)), p) for p in range(5, 150)], "segment string, ProductID bigint")
+    fbt = spark.createDataFrame([(a, b) for a in range(1, 90) for b in range(a + 1, 95) if rnd.random() < 0.1], "ProductID_A bigint, ProductID_B bigint")
+    lists = cand.segment_lists({"same_category": products}, cap)
+    near = cand.nearest_segments(bought, members, lists, cap)
+    proposals = cand.nearest_proposals(near, lists, fbt, {"trending": F.array(F.lit(3).cast("bigint"), F.lit(80).cast("bigint"))}, cap)
+    every = cand.union_candidates(
+        cand.candidates_user_history(bought), cand.candidates_fbt(bought, fbt),
+        members.join(products, "segment").select("CustomerID", "ProductID", "candidate_source"),
+        bought.select("CustomerID").distinct().select("CustomerID", F.explode(F.array(F.lit(3).cast("bigint"), F.lit(80).cast("bigint"))).alias("ProductID"),
+                                                      F.lit("trending").alias("candidate_source")))
+    assert sorted(cand.first_sources(proposals).collect()) == sorted(cand.candidate_products(every, cap).collect())
+    assert sorted(cand.all_source_flags(proposals, cap).collect()) == sorted(cand.all_source_flags(every, cap).collect())
+    assert near.count() < members.count() + bought.count()
+
+
 def test_fbt_candidates_follow_lower_to_higher(spark):
     interactions = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "CustomerID bigint, ProductID bigint")
     fbt = spark.createDataFrame([(1, 2, 2), (1, 3, 1), (2, 3, 1)],
