@@ -175,6 +175,26 @@ def test_trimmed_segments_give_the_same_candidates(spark):
     assert sorted(full.collect()) == sorted(trimmed.collect())
 
 
+@pytest.mark.parametrize("source", ["brand_affinity"])
+def test_uncapped_pairs_come_in_runs_of_one_product(spark, source):
+    members = spark.range(3000).selectExpr("id CustomerID", "if(id % 10 = 0, 'b', 'a') segment")
+    products = spark.range(60).selectExpr("if(id % 3 = 0, 'b', 'a') segment", "id ProductID")
+    users, sales = members.select("CustomerID"), members.selectExpr("CustomerID", "segment Brand")
+    pairs = {
+        "brand_affinity": lambda: cand.candidates_brand_affinity(sales, users, products.withColumnRenamed("segment", "Brand")),
+        "location": lambda: cand.candidates_location(products.withColumnRenamed("segment", "CustomerLocation"),
+                                                     members.withColumnRenamed("segment", "Location"), users),
+        "age_group": lambda: cand.candidates_age_group(members.withColumnRenamed("segment", "AgeGroup"), users,
+                                                       products.withColumnRenamed("segment", "AgeGroup")),
+        "same_category": lambda: cand.candidates_same_category(members.withColumnRenamed("segment", "Category"),
+                                                               products.withColumnRenamed("segment", "Category")),
+    }[source]().collect()
+    expected = members.join(products, "segment").select("CustomerID", "ProductID", F.lit(source)).collect()
+    assert sorted(pairs) == sorted(expected)
+    changes = sum(a["ProductID"] != b["ProductID"] for a, b in zip(pairs, pairs[1:]))
+    assert changes < len(pairs) / 3
+
+
 def test_nearest_proposals_give_what_all_sources_give(spark):
     import random
     rnd = random.Random(3)
