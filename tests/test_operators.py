@@ -175,7 +175,7 @@ def test_trimmed_segments_give_the_same_candidates(spark):
     assert sorted(full.collect()) == sorted(trimmed.collect())
 
 
-@pytest.mark.parametrize("source", ["brand_affinity", "location", "age_group"])
+@pytest.mark.parametrize("source", ["brand_affinity", "location", "age_group", "same_category"])
 def test_uncapped_pairs_come_in_runs_of_one_product(spark, source):
     members = spark.range(3000).selectExpr("id CustomerID", "if(id % 10 = 0, 'b', 'a') segment")
     products = spark.range(60).selectExpr("if(id % 3 = 0, 'b', 'a') segment", "id ProductID")
