@@ -11,7 +11,7 @@ from shelfwise.functions.calendar import season
 from shelfwise.functions.scoring import batch_reason, final_score, incremental_reason, rule_score
 from shelfwise.functions.segments import age_group, age_group_code, price_band
 from shelfwise.operators import candidates as cand
-from shelfwise.operators import catalog, cleaning, evaluation, features, labels, marts, ranking, reports
+from shelfwise.operators import catalog, cleaning, evaluation, features, labels, marts, model, ranking, reports
 from shelfwise.sources.keyed import KeyedTable
 from shelfwise.sources.tables import DuplicateKeyError, TableStore
 
@@ -271,6 +271,17 @@ def test_exchanged_inputs_keep_every_value_as_frequent(spark, groups):
         assert copies[name] != rows and [r[other] for r in copies[name]] == [r[other] for r in rows]
 
 
+def test_rows_that_the_trees_do_not_tell_apart_are_scored_once(spark):
+    rows = [(c, p, int(c % 3 == 0), c * 1.37, float(p % 2)) for c in range(40) for p in range(5)]
+    df = spark.createDataFrame(rows, "CustomerID bigint, ProductID bigint, label int, a double, b double")
+    fitted, _ = model.train_ranker(df, model.RankerParams(n_rounds=3, min_rows_per_leaf=5), ["a", "b"])
+    alike = evaluation.alike_rows(df.select("CustomerID", "ProductID", "label", *model.input_levels(fitted).values()), ["a", "b"])
+    scored = model.score(fitted, alike, "probability", ["pos", "neg"])
+    each = evaluation.roc_auc(model.score(fitted, df, "probability", ["label"])).first()["auc"]
+    by_score = scored.groupBy(F.col("prediction_score").alias("s")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    assert evaluation.counted_auc(by_score).first()["auc"] == each and alike.count() < len(rows) / 2
+
+
 def test_auc_buckets_stay_even_when_nearly_all_scores_are_alike(spark):
     scores = spark.range(2000).selectExpr("if(id < 10, id / 10D, 0.5D + id / 1e12) s")
     filled = [row["count"] for row in evaluation.score_buckets(scores, 20).groupBy("b").count().collect()]
