@@ -15,7 +15,7 @@ from shelfwise.plans import landing_reports, maintenance, refresh
 from shelfwise.plans.medallion import Medallion
 from shelfwise.schemas import SALES_FEED
 from shelfwise.sources.inference import infer_types
-from shelfwise.sources.landing import SchemaMismatch, read_landed_text, read_source, write_csv_landing
+from shelfwise.sources.landing import ROWS_PER_CSV_FILE, SchemaMismatch, read_landed_text, read_source, write_csv_landing
 
 # Made-up texts that CSV readers tend to change.
 TEXTS = ["a,b", 'say "hi"', '"', '""', "\\", "\\\"", "line\nbreak", "line\r\nbreak", "\r", "  outer ", "\ttab\t", "", None, "ünïcödé 漢字 🙂",
@@ -123,3 +123,8 @@ def test_rejected_rows_are_set_aside_unchanged(spark, data_root):
         rejected = landed.filter(" or ".join(f"{c} is null" for c in required))
         assert same_rows(store.read(f"quarantine_{feed}"), rejected)
         assert account.filter(F.col("feed") == feed).agg(F.sum("landed_rows")).first()[0] == landed.count()
+
+
+def test_no_csv_file_grows_too_large_for_one_task(spark, scratch):
+    write_csv_landing(spark.range(0, ROWS_PER_CSV_FILE + 1, 1, 1), f"{scratch}/numbers")
+    assert len(glob.glob(f"{scratch}/numbers/*.csv")) == 2
