@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.config import DEFAULT_SETTINGS
+from shelfwise.config import DEFAULT_SETTINGS, tables_folder
 from shelfwise.operators import catalog, exploration, marts, model
 from shelfwise.plans import maintenance, refresh, serving, training
+from shelfwise.plans.medallion import GOLD_TABLES, Medallion
 from shelfwise.sources.landing import SchemaMismatch
 from shelfwise.sources.tables import TableStore
 
@@ -201,3 +202,15 @@ def test_files_without_times_are_read_once_and_reports_add_no_snapshots(spark, l
         training.training_rows_with_positives(spark, landing).count()
     assert store.location("sales_enriched").endswith("version-000001")
     assert store.read("train_snapshots").select("snapshot_id").distinct().count() == 1
+
+
+def test_tables_built_after_the_gold_tables_read_the_stored_ones(spark, landing):
+    m = Medallion(spark, landing)
+    m.store_gold()
+    for name in GOLD_TABLES:
+        assert all(f"/{name}/version-" in file for file in getattr(m, name).inputFiles()), name
+
+
+def test_a_refresh_builds_the_sales_table_once_even_if_it_has_to_train(spark, landing, quick_model):
+    maintenance.scheduled_refresh(spark, landing)
+    assert TableStore(spark, tables_folder(spark, landing)).names("sales_enriched") == ["version-000001"]
