@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_SETTINGS, tables_folder
-from shelfwise.operators import catalog, exploration, marts, model
+from shelfwise.operators import catalog, exploration, labels, marts, model
 from shelfwise.plans import maintenance, refresh, serving, training
 from shelfwise.plans.medallion import GOLD_TABLES, Medallion
 from shelfwise.sources.landing import SchemaMismatch
@@ -214,3 +214,23 @@ def test_tables_built_after_the_gold_tables_read_the_stored_ones(spark, landing)
 def test_a_refresh_builds_the_sales_table_once_even_if_it_has_to_train(spark, landing, quick_model):
     maintenance.scheduled_refresh(spark, landing)
     assert TableStore(spark, tables_folder(spark, landing)).names("sales_enriched") == ["version-000001"]
+
+
+def test_features_are_labelled_and_split_without_another_shuffle(spark, landing, capsys):
+    plan = training.TrainingPlan(spark, landing)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        def shuffles(rows):
+            capsys.readouterr()
+            rows.explain()
+            return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+        bought = labels.purchase_labels(plan.m.sales_enriched, plan.settings.feature_cutoff)
+        features, both = plan.training_features(), plan.labelled()
+        # Labels are made distinct and then partitioned by customer.
+        assert shuffles(both) == shuffles(features) + shuffles(bought) + 1
+        last = labels.split_by_last_activity(both, plan.m.sales_enriched, plan.settings.valid_cutoff)
+        assert shuffles(last) == shuffles(both) + 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
