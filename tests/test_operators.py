@@ -239,6 +239,15 @@ def test_features_exclude_events_at_cutoff(spark):
     assert f["num_sources"] == 0 and f["age_group_encoded"] == 0
 
 
+def test_candidates_are_dealt_to_all_tasks_however_few_bytes_they_take(spark):
+    df = enriched(spark, [dict(CustomerID=c, ProductID=1, EventTime=T(2025, 11, 1)) for c in range(40)])
+    cands = df.select("CustomerID", "ProductID", F.lit("trending").alias("candidate_source"))
+    f = features.training_features(cands, df, marts.product_features(df), spark.createDataFrame(
+        [], "CustomerID bigint, AvgReviewRating double, AgeGroup string"), T(2025, 12, 1))
+    tasks = f.select("CustomerID", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 40 and len({r["task"] for r in tasks}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_labels_boundaries(spark):
     rows = [dict(CustomerID=1, ProductID=1, EventTime=T(2025, 12, 1)),
             dict(CustomerID=1, ProductID=2, EventTime=T(2025, 12, 20))]
