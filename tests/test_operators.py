@@ -1,6 +1,8 @@
 """Boundary cases on small hand-built tables (the rows are made up for the tests)."""
 
 import math
+import random
+import re
 from datetime import datetime
 
 import pytest
@@ -217,6 +219,34 @@ def test_nearest_proposals_give_what_all_sources_give(spark):
     assert near.count() < members.count() + bought.count()
 
 
+FBT = "ProductID_A bigint, ProductID_B bigint, together_orders bigint"
+
+
+def popular_product_rows():
+    """(customer, product) and (product, product, orders), where product 1 goes with every customer and product."""
+    rnd = random.Random(5)
+    pairs = sorted({(c, p) for c in range(40) for p in (1, rnd.randrange(2, 30), rnd.randrange(2, 30))})
+    return pairs, [(a, b, a % 3 + 1) for a in range(1, 30) for b in range(a + 1, 40) if a == 1 or rnd.random() < 0.2]
+
+
+def shuffles_partners(df):
+    return re.search(r"hashpartitioning\([^)]*partner#", df._jdf.queryExecution().executedPlan().toString()) is not None
+
+
+def test_partners_of_popular_products_meet_in_cells(spark, monkeypatch):
+    """Customers and partners of a product are counted where they meet; their pairs are never shuffled."""
+    monkeypatch.setattr(cand, "ROWS_PER_CELL", 100)
+    bought, sold = popular_product_rows()
+    interactions = spark.createDataFrame([(None, 1), *bought], "CustomerID bigint, ProductID bigint")
+    fbt = spark.createDataFrame(sold, FBT)
+    reached = {(c, b) for c, p in [(None, 1), *bought] for a, b, _ in sold if a == p}
+    counted = cand.distinct_fbt_pairs(interactions, fbt)
+    assert counted.first()["pairs"] == len(reached)
+    cells = cand.partners_in_cells(interactions, fbt.select(F.col("ProductID_A").alias("ProductID"), F.col("ProductID_B").alias("partner")))
+    assert cells.select("cell").distinct().count() > 4
+    assert not shuffles_partners(counted)
+
+
 def test_fbt_candidates_follow_lower_to_higher(spark):
     interactions = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "CustomerID bigint, ProductID bigint")
     fbt = spark.createDataFrame([(1, 2, 2), (1, 3, 1), (2, 3, 1)],
