@@ -247,6 +247,24 @@ def test_partners_of_popular_products_meet_in_cells(spark, monkeypatch):
     assert not shuffles_partners(counted)
 
 
+def test_choices_for_browsers_sum_up_within_cells(spark, monkeypatch):
+    monkeypatch.setattr(cand, "ROWS_PER_CELL", 100)
+    seen_pairs, sold = popular_product_rows()
+    scores = {}
+    for c, p in seen_pairs:
+        for a, b, n in sold:
+            for seen, partner in ((a, b), (b, a)):
+                if seen == p:
+                    scores[c, partner] = scores.get((c, partner), 0) + n
+    best = [(c, rank, p, n) for c in range(40) for rank, (n, p) in enumerate(
+        sorted(((n, p) for (who, p), n in scores.items() if who == c), key=lambda x: (-x[0], x[1]))[:5], 1)]
+    none = F.array().cast("array<struct<product_id bigint>>")
+    chosen = ranking.choices_for_browsers(spark.createDataFrame(seen_pairs, "CustomerID bigint, ProductID bigint"),
+                                         spark.createDataFrame(sold, FBT), none, 5)
+    assert sorted(tuple(row) for row in chosen.collect()) == best
+    assert not shuffles_partners(chosen)
+
+
 def test_fbt_candidates_follow_lower_to_higher(spark):
     interactions = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "CustomerID bigint, ProductID bigint")
     fbt = spark.createDataFrame([(1, 2, 2), (1, 3, 1), (2, 3, 1)],
