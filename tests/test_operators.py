@@ -247,6 +247,14 @@ def test_partners_of_popular_products_meet_in_cells(spark, monkeypatch):
     assert not shuffles_partners(counted)
 
 
+def test_stored_users_with_positives_spare_the_shuffle_of_their_rows(spark, scratch):
+    train = spark.createDataFrame([(1, 1, 0), (1, 2, 1), (2, 1, 0), (None, 1, 1)], "CustomerID bigint, ProductID bigint, label int")
+    users = TableStore(spark, scratch).overwrite("users", labels.users_with_positives(train))
+    kept = labels.keep_users_with_positives(train, users)
+    assert sorted(tuple(row) for row in kept.collect()) == [(1, 1, 0), (1, 2, 1)]
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_choices_for_browsers_sum_up_within_cells(spark, monkeypatch):
     monkeypatch.setattr(cand, "ROWS_PER_CELL", 100)
     seen_pairs, sold = popular_product_rows()
